@@ -288,8 +288,11 @@ def verdicts_as_requested(requests: DataFrame, deliveries: DataFrame) -> DataFra
     from volscope.functions.numbers import safe_ratio
 
     norm = normalize_requests(requests)
-    sides = request_sides(norm, extra=["requested_at"]).where(
-        F.col("symbol").isNotNull() & (F.col("symbol") != "")
+    sides = (
+        request_sides(norm, extra=["requested_at"])
+        .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
+        .select("request_id", "symbol", "start_eff", "end_eff", "requested_at")
+        .distinct()
     )
     d = deliveries.select("symbol", "bar_date", "loaded_at", "close", "adj_close")
     j = sides.join(d, "symbol").where(
@@ -297,22 +300,20 @@ def verdicts_as_requested(requests: DataFrame, deliveries: DataFrame) -> DataFra
         & (F.col("bar_date") >= F.col("start_eff"))
         & (F.col("bar_date") < F.col("end_eff"))
     )
-    newest = j.groupBy("request_id", "side", "bar_date").agg(
+    newest = j.groupBy("request_id", "symbol", "bar_date").agg(
         F.max(F.struct("loaded_at", "close", "adj_close")).alias("w")
     )
-    w = Window.partitionBy("request_id", "side").orderBy("bar_date")
+    w = Window.partitionBy("request_id", "symbol").orderBy("bar_date")
     px = F.col("w.adj_close")
     prev = F.lag(px).over(w)
     rets = newest.select(
-        "request_id", "side", safe_ratio(px - prev, prev).alias("daily_return")
+        "request_id", "symbol", safe_ratio(px - prev, prev).alias("daily_return")
     )
-    sd = rets.groupBy("request_id", "side").agg(
-        F.stddev_samp("daily_return").alias("sd")
-    )
-    a = sd.where(F.col("side") == 1).select("request_id", F.col("sd").alias("stddev_a"))
-    b = sd.where(F.col("side") == 2).select("request_id", F.col("sd").alias("stddev_b"))
+    sd = rets.groupBy("request_id", "symbol").agg(F.stddev_samp("daily_return").alias("sd"))
+    a = sd.select("request_id", F.col("symbol").alias("symbol_a"), F.col("sd").alias("stddev_a"))
+    b = sd.select("request_id", F.col("symbol").alias("symbol_b"), F.col("sd").alias("stddev_b"))
     out = norm.select("request_id", "symbol_a", "symbol_b")
-    out = out.join(a, "request_id", "left").join(b, "request_id", "left")
+    out = out.join(a, ["request_id", "symbol_a"], "left").join(b, ["request_id", "symbol_b"], "left")
     return with_verdict(out).select(*VERDICT_COLUMNS)
 
 
