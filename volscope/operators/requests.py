@@ -170,16 +170,23 @@ def day_lookup(prefix: DataFrame) -> DataFrame:
     return after.unionByName(first)
 
 
-def period_profiles(returns: DataFrame, sides: DataFrame) -> DataFrame:
+def period_index(returns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The per-symbol span (first and last bar) and the day lookup, which
+    together answer any period query. Build once and reuse across batches."""
+    bounds = returns.groupBy("symbol").agg(
+        F.min("bar_date").alias("first_day"), F.max("bar_date").alias("last_day")
+    )
+    return bounds, day_lookup(return_prefix(returns))
+
+
+def period_profiles(
+    returns: DataFrame | None, sides: DataFrame, index=None
+) -> DataFrame:
     """Count, mean and sample deviation of each side's returns inside its
     period [start_eff, end_eff). `sides` has (request_id, side, symbol,
     start_eff, end_eff, ...); unknown or NULL symbols give n_returns 0 and
     NULL statistics."""
-    prefix = return_prefix(returns)
-    bounds = returns.groupBy("symbol").agg(
-        F.min("bar_date").alias("first_day"), F.max("bar_date").alias("last_day")
-    )
-    lookup = day_lookup(prefix)
+    bounds, lookup = period_index(returns) if index is None else index
     s = sides.join(bounds, "symbol", "left")
 
     def clamp(c: str) -> Column:
@@ -225,10 +232,10 @@ def period_profiles(returns: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
-def side_profiles(norm: DataFrame, returns: DataFrame) -> DataFrame:
+def side_profiles(norm: DataFrame, returns: DataFrame | None, index=None) -> DataFrame:
     """Period profile of both sides of every request: request_id, side,
     symbol, n_returns, mean_return, var_return, stddev_return."""
-    return period_profiles(returns, request_sides(norm)).select(
+    return period_profiles(returns, request_sides(norm), index).select(
         "request_id", "side", "symbol", "n_returns", "mean_return", "var_return",
         "stddev_return",
     )
@@ -253,9 +260,9 @@ def verdict_frame(norm: DataFrame, sides: DataFrame) -> DataFrame:
     return with_verdict(out)
 
 
-def pair_period_frame(norm: DataFrame, returns: DataFrame) -> DataFrame:
+def pair_period_frame(norm: DataFrame, returns: DataFrame | None, index=None) -> DataFrame:
     """`verdict_frame` over the period profiles of `norm`'s requests."""
-    return verdict_frame(norm, side_profiles(norm, returns))
+    return verdict_frame(norm, side_profiles(norm, returns, index))
 
 
 VERDICT_COLUMNS = [
