@@ -47,10 +47,12 @@ def as_instant(value: dt.datetime | dt.date | str | Column) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def normalized_deliveries(raw: DataFrame) -> DataFrame:
+def normalized_deliveries(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw deliveries with clean ticker text and NaN adjusted closes as NULL;
-    rows with a blank ticker or no date are dropped."""
+    rows with a blank ticker or no date are dropped. `keep` names extra
+    columns to carry along."""
     return raw.select(
+        *keep,
         clean_symbol("symbol").alias("symbol"),
         "bar_date",
         "open",
