@@ -40,15 +40,14 @@ class BatchLog:
         w.parquet(f"{self.path}/batch={batch_id}")
 
     def all(self) -> DataFrame:
-        """Every version, with its `batch` number."""
-        full = StructType(list(self.schema.fields) + [])
-        if not path_exists(self.spark, self.path):
-            from pyspark.sql.types import LongType, StructField
+        """Every version, with its `batch` number. Read with the declared
+        schema, so a log whose batches were all empty still reads."""
+        from pyspark.sql.types import LongType, StructField
 
-            empty = StructType(list(full.fields) + [StructField("batch", LongType())])
-            return self.spark.createDataFrame([], empty)
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return df.withColumn("batch", F.col("batch").cast("long"))
+        full = StructType(list(self.schema.fields) + [StructField("batch", LongType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
 
     def latest_by_key(self, keys: list[str]) -> DataFrame:
         """The newest version of each key."""
