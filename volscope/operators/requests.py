@@ -283,13 +283,35 @@ def period_verdicts(requests: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def bar_versions(deliveries: DataFrame) -> DataFrame:
+    """Each bar's successive versions with their validity interval.
+
+    Deliveries sharing a loaded_at collapse to the greatest (close,
+    adj_close); each remaining delivery is the bar's value from its loaded_at
+    until the next delivery of the same bar (valid_to NULL: still current).
+    The window sorts one bar's deliveries, a handful of rows.
+    """
+    v = deliveries.groupBy("symbol", "bar_date", "loaded_at").agg(
+        F.max(F.struct("close", "adj_close")).alias("w")
+    )
+    w = Window.partitionBy("symbol", "bar_date").orderBy("loaded_at")
+    return v.select(
+        "symbol",
+        "bar_date",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(w).alias("valid_to"),
+        F.col("w.adj_close").alias("adj_close"),
+    )
+
+
 def verdicts_as_requested(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Verdicts reproduced from only the deliveries known when each request
     was made.
 
-    Every request sees its own version of the bar table, so the work is done
-    per request side: that symbol's deliveries inside the period and loaded no
-    later than the request, the newest per day, then returns and deviation.
+    Every request sees its own version of the bar table, so each distinct
+    (request, symbol) is matched to the one version of every bar in its
+    period that was current at the request time (an interval join on the
+    bar versions), then returns and deviation follow per request and symbol.
     `deliveries` are normalized raw rows (see `bars.normalized_deliveries`).
     """
     from volscope.functions.numbers import safe_ratio
@@ -301,21 +323,18 @@ def verdicts_as_requested(requests: DataFrame, deliveries: DataFrame) -> DataFra
         .select("request_id", "symbol", "start_eff", "end_eff", "requested_at")
         .distinct()
     )
-    d = deliveries.select("symbol", "bar_date", "loaded_at", "close", "adj_close")
-    j = sides.join(d, "symbol").where(
-        (F.col("loaded_at") <= F.col("requested_at"))
-        & (F.col("bar_date") >= F.col("start_eff"))
+    versions = bar_versions(deliveries)
+    t = F.col("requested_at")
+    j = sides.join(versions, "symbol").where(
+        (F.col("bar_date") >= F.col("start_eff"))
         & (F.col("bar_date") < F.col("end_eff"))
-    )
-    newest = j.groupBy("request_id", "symbol", "bar_date").agg(
-        F.max(F.struct("loaded_at", "close", "adj_close")).alias("w")
+        & (F.col("valid_from") <= t)
+        & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     )
     w = Window.partitionBy("request_id", "symbol").orderBy("bar_date")
-    px = F.col("w.adj_close")
+    px = F.col("adj_close")
     prev = F.lag(px).over(w)
-    rets = newest.select(
-        "request_id", "symbol", safe_ratio(px - prev, prev).alias("daily_return")
-    )
+    rets = j.select("request_id", "symbol", safe_ratio(px - prev, prev).alias("daily_return"))
     sd = rets.groupBy("request_id", "symbol").agg(F.stddev_samp("daily_return").alias("sd"))
     a = sd.select("request_id", F.col("symbol").alias("symbol_a"), F.col("sd").alias("stddev_a"))
     b = sd.select("request_id", F.col("symbol").alias("symbol_b"), F.col("sd").alias("stddev_b"))
