@@ -130,6 +130,14 @@ VERDICTS = [
 ]
 
 
+def with_means(frame, p):
+    """Attach each side's mean return, as the report generators expect."""
+    m = p.select("symbol", "mean_return")
+    return frame.join(
+        m.toDF("symbol_a", "mean_a"), "symbol_a", "left"
+    ).join(m.toDF("symbol_b", "mean_b"), "symbol_b", "left")
+
+
 @pytest.fixture()
 def pairs(spark):
     rows = [(i, a, b) for i, ((a, b), *_rest) in enumerate(VERDICTS)]
@@ -144,17 +152,10 @@ def test_verdicts_bands_reports_and_charts(spark, bars, pairs):
     pref = B.preferred_bands(C.compare_pairs(pairs, p), bands).groupBy("request_id").count()
     pref = {r.request_id: r["count"] for r in pref.collect()}
 
-    side_prof = pairs.select(
-        "request_id", F.inline(F.array(
-            F.struct(F.lit(1).alias("side"), F.col("symbol_a").alias("symbol")),
-            F.struct(F.lit(2).alias("side"), F.col("symbol_b").alias("symbol")),
-        ))
-    ).join(p, "symbol", "left")
-    side_bands = B.return_bands(side_prof, keys=("request_id", "side"))
-    frame = C.compare_pairs(pairs, p)
-    lines = R.verdict_report(frame, side_bands).groupBy("request_id").count().collect()
+    frame = with_means(C.compare_pairs(pairs, p), p)
+    lines = R.verdict_report(frame).groupBy("request_id").count().collect()
     lines = {r.request_id: r["count"] for r in lines}
-    charts = R.chart_points(side_prof.select("request_id", "side", "symbol"), side_bands)
+    charts = R.chart_points(frame)
     charts = {r.request_id: r["count"] for r in charts.groupBy("request_id").count().collect()}
 
     for i, (_pair, o_console, o_dash, n_pref, n_lines, n_charts) in enumerate(VERDICTS):
@@ -169,12 +170,8 @@ def test_verdicts_bands_reports_and_charts(spark, bars, pairs):
 
 def test_report_text(spark, bars, pairs):
     p = risk_profile(daily_returns(bars))
-    frame = C.compare_pairs(pairs, p)
-    side_prof = frame.select("request_id", F.lit(1).alias("side"), F.col("symbol_a").alias("symbol")) \
-        .unionByName(frame.select("request_id", F.lit(2).alias("side"), F.col("symbol_b").alias("symbol"))) \
-        .join(p, "symbol", "left")
-    side_bands = B.return_bands(side_prof, keys=("request_id", "side"))
-    text = {(r.request_id, r.line_no): r.text for r in R.verdict_report(frame, side_bands).collect()}
+    frame = with_means(C.compare_pairs(pairs, p), p)
+    text = {(r.request_id, r.line_no): r.text for r in R.verdict_report(frame).collect()}
     assert text[(0, 1)] == "Prefer CALM over WILD. Standard deviation: CALM 0.0125, WILD 0.2016"
     assert text[(0, 2)].startswith("CALM 68.3% band: ")
     assert text[(2, 1)].startswith("CALM and TWIN are equally volatile. Standard deviation: ")

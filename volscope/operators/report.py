@@ -41,22 +41,40 @@ def rounded_text(df: DataFrame, columns, keys=("symbol",)) -> DataFrame:
     return df.select(*keys, *[fixed4(c).alias(f"{c}_text") for c in columns])
 
 
-def verdict_report(frame: DataFrame, bands: DataFrame) -> DataFrame:
-    """Numbered console lines per request.
-
-    `frame`: request_id, symbol_a, symbol_b, stddev_a, stddev_b, outcome,
-    preferred. `bands`: request_id, side, k, label_pct, band_from, band_to
-    (the bands of each side's profile). A winner gives 4 lines (verdict and
-    three bands), a tie 9 (verdict, then a heading and three bands per
-    symbol), an undefined verdict 1.
+def _bands_of(sym: Column, mu: Column, sd: Column):
+    """(k, label, from, to) of the three historical bands: sd -/+ k*mu."""
+    from volscope.operators.bands import REFERENCE_LABELS
+
+    return [
+        (k, F.lit(float(label)), sd - k * mu, sd + k * mu)
+        for k, label in zip((1, 2, 3), REFERENCE_LABELS)
+    ]
+
+
+def _line(no: int, text: Column) -> Column:
+    return F.struct(F.lit(no).alias("line_no"), text.alias("text"))
+
+
+def verdict_report(frame: DataFrame) -> DataFrame:
+    """Numbered console lines per request, generated from one row per request.
+
+    `frame`: request_id, symbol_a, symbol_b, stddev_a, stddev_b, mean_a,
+    mean_b, outcome, preferred (the statistics of each side's profile). A
+    winner gives 4 lines (verdict and the winner's three bands), a tie 9
+    (verdict, then a heading and three bands per symbol), an undefined
+    verdict 1. Lines are built as an array per row and inlined: no join, no
+    union, one pass.
     """
     a, b = _txt(F.col("symbol_a")), _txt(F.col("symbol_b"))
-    sa, sb = _txt(fixed4(F.col("stddev_a"))), _txt(fixed4(F.col("stddev_b")))
+    sa, sb = F.col("stddev_a"), F.col("stddev_b")
+    ma, mb = F.col("mean_a"), F.col("mean_b")
     o = F.col("outcome")
-    pref = F.col("preferred")
-    other = F.when(o == "first", b).otherwise(a)
+    first = o == "first"
+    pref = F.when(first, a).otherwise(b)
+    other = F.when(first, b).otherwise(a)
     deviations = F.concat(
-        F.lit(". Standard deviation: "), a, F.lit(" "), sa, F.lit(", "), b, F.lit(" "), sb
+        F.lit(". Standard deviation: "), a, F.lit(" "), _txt(fixed4(sa)), F.lit(", "),
+        b, F.lit(" "), _txt(fixed4(sb)),
     )
     head = (
         F.when(
@@ -66,64 +84,65 @@ def verdict_report(frame: DataFrame, bands: DataFrame) -> DataFrame:
         .when(o == "tie", F.concat(a, F.lit(" and "), b, F.lit(" are equally volatile"), deviations))
         .otherwise(F.concat(F.lit("Not enough data to compare "), a, F.lit(" and "), b))
     )
-    first_lines = frame.select("request_id", F.lit(1).alias("line_no"), head.alias("text"))
-
-    def entry(side: int, sym: Column, heading, start: int) -> Column:
-        return F.struct(
-            F.lit(side).alias("side"),
-            sym.alias("symbol"),
-            F.lit(heading).cast("int").alias("heading_line"),
-            F.lit(start).alias("band_line"),
-        )
 
-    layout = (
-        F.when(o == "first", F.array(entry(1, a, None, 2)))
-        .when(o == "second", F.array(entry(2, b, None, 2)))
-        .when(o == "tie", F.array(entry(1, a, 2, 3), entry(2, b, 6, 7)))
+    def band_lines(sym, mu, sd, start):
+        return [
+            _line(start + k - 1, band_line(sym, label, lo, hi, fixed4))
+            for k, label, lo, hi in _bands_of(sym, mu, sd)
+        ]
+
+    winner = [_line(1, head)] + band_lines(
+        pref, F.when(first, ma).otherwise(mb), F.when(first, sa).otherwise(sb), 2
     )
-    parts = frame.where(layout.isNotNull()).select("request_id", F.inline(layout))
-    headings = parts.where(F.col("heading_line").isNotNull()).select(
-        "request_id",
-        F.col("heading_line").alias("line_no"),
-        F.concat(F.lit("Bands for "), F.col("symbol")).alias("text"),
+    tie = (
+        [_line(1, head), _line(2, F.concat(F.lit("Bands for "), a))]
+        + band_lines(a, ma, sa, 3)
+        + [_line(6, F.concat(F.lit("Bands for "), b))]
+        + band_lines(b, mb, sb, 7)
     )
-    band_rows = parts.join(bands, ["request_id", "side"]).select(
-        "request_id",
-        (F.col("band_line") + F.col("k") - 1).alias("line_no"),
-        band_line(F.col("symbol"), F.col("label_pct"), F.col("band_from"), F.col("band_to"), fixed4).alias("text"),
+    lines = (
+        F.when(o.isin("first", "second"), F.array(*winner))
+        .when(o == "tie", F.array(*tie))
+        .otherwise(F.array(_line(1, head)))
     )
-    return first_lines.unionByName(headings).unionByName(band_rows)
+    return frame.select("request_id", F.inline(lines))
 
 
-def chart_points(sides: DataFrame, bands: DataFrame) -> DataFrame:
-    """Six band charts per request as plotted points.
+def chart_points(frame: DataFrame) -> DataFrame:
+    """Six band charts per request as plotted points, from one row per request.
 
-    `sides`: request_id, side, symbol (both sides, whoever wins). `bands`:
-    request_id, side, k, label_pct, band_from, band_to. Each chart
-    (chart_no = 3 * (side - 1) + k) has the point (band_from, 0) and the point
-    (band_to, 1); a side without bands draws nothing.
+    Side 1 is symbol_a and side 2 symbol_b, whoever wins. A side whose mean
+    and deviation are both known draws three charts, chart_no = 3 * (side - 1)
+    + k, each with the point (band_from, 0) and the point (band_to, 1); the
+    caption uses dashboard number text.
     """
-    j = sides.join(bands, ["request_id", "side"])
-    chart_no = (F.lit(3) * (F.col("side") - 1) + F.col("k")).cast("int")
-    pts = F.array(
-        F.struct(F.lit(0).alias("y"), F.col("band_from").alias("x")),
-        F.struct(F.lit(1).alias("y"), F.col("band_to").alias("x")),
-    )
-    caption = band_line(
-        F.col("symbol"), F.col("label_pct"), F.col("band_from"), F.col("band_to"), first5
-    )
-    rows = j.select(
-        "request_id",
-        chart_no.alias("chart_no"),
-        "symbol",
-        "k",
-        F.concat(F.lit("Chart-"), chart_no.cast("string")).alias("title"),
-        caption.alias("caption"),
-        F.inline(pts),
-    )
-    return rows.select(
-        "request_id", "chart_no", "y", "x", "symbol", "k", "title", "caption"
+
+    def side_points(side: int, sym: Column, mu: Column, sd: Column) -> Column:
+        pts = []
+        for k, label, lo, hi in _bands_of(sym, mu, sd):
+            no = 3 * (side - 1) + k
+            cap = band_line(sym, label, lo, hi, first5)
+            for y, x in ((0, lo), (1, hi)):
+                pts.append(
+                    F.struct(
+                        F.lit(no).alias("chart_no"),
+                        F.lit(y).alias("y"),
+                        x.alias("x"),
+                        sym.alias("symbol"),
+                        F.lit(k).alias("k"),
+                        F.lit(f"Chart-{no}").alias("title"),
+                        cap.alias("caption"),
+                    )
+                )
+        arr = F.array(*pts)
+        known = mu.isNotNull() & sd.isNotNull()
+        return F.coalesce(F.when(known, arr), F.filter(arr, lambda _: F.lit(False)))
+
+    both = F.concat(
+        side_points(1, F.col("symbol_a"), F.col("mean_a"), F.col("stddev_a")),
+        side_points(2, F.col("symbol_b"), F.col("mean_b"), F.col("stddev_b")),
     )
+    return frame.select("request_id", F.inline(both))
 
 
 def headline(frame: DataFrame) -> DataFrame:

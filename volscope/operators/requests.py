@@ -185,7 +185,12 @@ def period_profiles(
     """Count, mean and sample deviation of each side's returns inside its
     period [start_eff, end_eff). `sides` has (request_id, side, symbol,
     start_eff, end_eff, ...); unknown or NULL symbols give n_returns 0 and
-    NULL statistics."""
+    NULL statistics.
+
+    Each side becomes two probes (its clamped start and end day) that meet
+    the day lookup in a single equi-join; one aggregate per side then takes
+    the difference of the running moments.
+    """
     bounds, lookup = period_index(returns) if index is None else index
     s = sides.join(bounds, "symbol", "left")
 
@@ -193,27 +198,31 @@ def period_profiles(
         lo, hi = F.col("first_day"), F.date_add("last_day", 1)
         return F.least(F.greatest(F.col(c), lo), hi)
 
-    s = s.withColumn("s_day", clamp("start_eff")).withColumn("e_day", clamp("end_eff"))
-    at_start = lookup.select(
-        "symbol",
-        F.col("day").alias("s_day"),
-        F.col("k").alias("ks"),
-        "shift",
-        F.col("cn1").alias("sn"),
-        F.col("cs1").alias("ss"),
-        F.col("cq1").alias("sq"),
-    )
-    at_end = lookup.select(
+    keys = ["request_id", "side"]
+    probes = s.select(
+        *keys,
         "symbol",
-        F.col("day").alias("e_day"),
-        F.col("k").alias("ke"),
-        F.col("cn").alias("en"),
-        F.col("cs").alias("es"),
-        F.col("cq").alias("eq"),
+        F.inline(
+            F.array(
+                F.struct(F.lit(0).alias("end"), clamp("start_eff").alias("day")),
+                F.struct(F.lit(1).alias("end"), clamp("end_eff").alias("day")),
+            )
+        ),
     )
-    j = s.join(at_start, ["symbol", "s_day"], "left").join(
-        at_end, ["symbol", "e_day"], "left"
+    hit = probes.join(lookup, ["symbol", "day"])
+    at_start, at_end = F.col("end") == 0, F.col("end") == 1
+    g = hit.groupBy(*keys).agg(
+        F.max(F.when(at_start, F.col("k"))).alias("ks"),
+        F.max(F.when(at_end, F.col("k"))).alias("ke"),
+        F.max("shift").alias("shift"),
+        F.max(F.when(at_start, F.col("cn1"))).alias("sn"),
+        F.max(F.when(at_start, F.col("cs1"))).alias("ss"),
+        F.max(F.when(at_start, F.col("cq1"))).alias("sq"),
+        F.max(F.when(at_end, F.col("cn"))).alias("en"),
+        F.max(F.when(at_end, F.col("cs"))).alias("es"),
+        F.max(F.when(at_end, F.col("cq"))).alias("eq"),
     )
+    j = sides.join(g, keys, "left")
     valid = F.coalesce(F.col("ke") >= F.col("ks") + 2, F.lit(False))
     n = F.when(valid, F.col("en") - F.col("sn")).otherwise(F.lit(0)).cast("long")
     sx = F.col("es") - F.col("ss")
@@ -222,9 +231,8 @@ def period_profiles(
     cnt = F.col("n_returns")
     mean = F.when(cnt > 0, F.col("shift") + sx / cnt)
     var = F.when(cnt > 1, F.greatest((qx - sx * sx / cnt) / (cnt - 1), F.lit(0.0)))
-    keep = [c for c in sides.columns]
     return j.select(
-        *keep,
+        *sides.columns,
         "n_returns",
         mean.alias("mean_return"),
         var.alias("var_return"),
@@ -244,20 +252,17 @@ def side_profiles(norm: DataFrame, returns: DataFrame | None, index=None) -> Dat
 def verdict_frame(norm: DataFrame, sides: DataFrame) -> DataFrame:
     """Per request: both sides' deviations and means side by side, with the
     console-rule verdict. Columns: request_id, symbol_a, symbol_b, stddev_a,
-    stddev_b, mean_a, mean_b, outcome, preferred."""
-    a = sides.where(F.col("side") == 1).select(
-        "request_id",
-        F.col("stddev_return").alias("stddev_a"),
-        F.col("mean_return").alias("mean_a"),
-    )
-    b = sides.where(F.col("side") == 2).select(
-        "request_id",
-        F.col("stddev_return").alias("stddev_b"),
-        F.col("mean_return").alias("mean_b"),
+    stddev_b, mean_a, mean_b, outcome, preferred. Both sides are pivoted in
+    one aggregate."""
+    one, two = F.col("side") == 1, F.col("side") == 2
+    wide = sides.groupBy("request_id").agg(
+        F.max(F.when(one, F.col("stddev_return"))).alias("stddev_a"),
+        F.max(F.when(two, F.col("stddev_return"))).alias("stddev_b"),
+        F.max(F.when(one, F.col("mean_return"))).alias("mean_a"),
+        F.max(F.when(two, F.col("mean_return"))).alias("mean_b"),
     )
     base = norm.select("request_id", "symbol_a", "symbol_b")
-    out = base.join(a, "request_id", "left").join(b, "request_id", "left")
-    return with_verdict(out)
+    return with_verdict(base.join(wide, "request_id", "left"))
 
 
 def pair_period_frame(norm: DataFrame, returns: DataFrame | None, index=None) -> DataFrame:

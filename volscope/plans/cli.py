@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import argparse
 
-from volscope.operators import bands as B
 from volscope.operators import report as R
 from volscope.plans.jobs import DEFAULT_START, two_symbol_frame
 from volscope.sources.sinks import write_results
@@ -20,9 +19,9 @@ from volscope.sources.sinks import write_results
 
 def build(spark, data: str, first: str, second: str, start=DEFAULT_START, end=None):
     """(verdict row, report lines) for one pair of tickers."""
-    _, sides, frame = two_symbol_frame(spark, data, first, second, start, end)
+    _, _, frame = two_symbol_frame(spark, data, first, second, start, end)
     verdict = frame.select("symbol_a", "symbol_b", "stddev_a", "stddev_b", "outcome", "preferred")
-    lines = R.verdict_report(frame, B.return_bands(sides, keys=("request_id", "side")))
+    lines = R.verdict_report(frame)
     return verdict, lines.orderBy("line_no").select("text")
 
 

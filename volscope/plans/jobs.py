@@ -242,30 +242,24 @@ def compare_pair_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.pair_period_frame(norm, returns(spark, base_dir)).select(*Q.VERDICT_COLUMNS)
 
 
-def _period_parts(spark: SparkSession, base_dir: str):
+def _period_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     norm = normalized_requests(spark, base_dir)
-    sides = Q.side_profiles(norm, returns(spark, base_dir))
-    frame = Q.verdict_frame(norm, sides)
-    side_bands = B.return_bands(sides, keys=("request_id", "side"))
-    return norm, sides, frame, side_bands
+    return Q.pair_period_frame(norm, returns(spark, base_dir))
 
 
 def pair_verdict_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numbered console report lines per request."""
-    _, _, frame, side_bands = _period_parts(spark, base_dir)
-    return R.verdict_report(frame, side_bands)
+    return R.verdict_report(_period_frame(spark, base_dir))
 
 
 def pair_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six dashboard band charts per request as plotted points."""
-    _, sides, _, side_bands = _period_parts(spark, base_dir)
-    return R.chart_points(sides.select("request_id", "side", "symbol"), side_bands)
+    return R.chart_points(_period_frame(spark, base_dir))
 
 
 def pair_dashboard_headline(spark: SparkSession, base_dir: str) -> DataFrame:
     """One dashboard sentence per request (ties to the second symbol)."""
-    _, _, frame, _ = _period_parts(spark, base_dir)
-    return R.headline(frame)
+    return R.headline(_period_frame(spark, base_dir))
 
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
