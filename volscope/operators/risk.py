@@ -67,14 +67,10 @@ def ewma_volatility(returns: DataFrame, lam: float = 0.94) -> DataFrame:
         import numpy as np
 
         pdf = pdf.sort_values("row_num")
-        r = pdf["daily_return"].to_numpy(dtype="float64", na_value=np.nan)
-        out = np.full(len(r), np.nan)
-        v = np.nan
-        for i, x in enumerate(r):
-            if not np.isnan(x):
-                v = x * x if np.isnan(v) else lam * v + (1.0 - lam) * x * x
-            out[i] = v
-        pdf = pdf.assign(ewma_stddev=np.sqrt(out))
+        r = pdf["daily_return"].astype("float64")
+        # adjust=False is the recursion above; ignore_na carries v over NULLs.
+        v = (r * r).ewm(alpha=1.0 - lam, adjust=False, ignore_na=True).mean()
+        pdf = pdf.assign(ewma_stddev=np.sqrt(v.to_numpy()))
         return pdf[["symbol", "bar_date", "ewma_stddev"]]
 
     cols = returns.select("symbol", "bar_date", "row_num", "daily_return")
