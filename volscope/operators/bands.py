@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labels (percent) printed next to the historical bands for k = 1, 2, 3.
-REFERENCE_LABELS = (68.3, 95.5, 99.3)
+BAND_LABELS = (68.3, 95.5, 99.3)
 # Share of a normal law within k standard deviations of its mean, k = 1, 2, 3.
 SIGMA_LABELS = (68.3, 95.4, 99.7)
 
@@ -46,7 +46,7 @@ def _bands(profile: DataFrame, labels, centre: str, step: str, keys) -> DataFram
 
 def return_bands(profile: DataFrame, keys=("symbol",)) -> DataFrame:
     """sigma -/+ k*mean for k = 1, 2, 3, labelled 68.3, 95.5, 99.3."""
-    return _bands(profile, REFERENCE_LABELS, "stddev_return", "mean_return", list(keys))
+    return _bands(profile, BAND_LABELS, "stddev_return", "mean_return", list(keys))
 
 
 def sigma_bands(profile: DataFrame, keys=("symbol",)) -> DataFrame:
@@ -97,7 +97,7 @@ def band_coverage(returns: DataFrame) -> DataFrame:
     )
     mu, sd = F.col("mu"), F.col("sd")
     families = [
-        ("reference", REFERENCE_LABELS, sd, mu),
+        ("reference", BAND_LABELS, sd, mu),
         ("sigma", SIGMA_LABELS, mu, sd),
     ]
     counts, entries = [], []

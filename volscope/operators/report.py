@@ -1,7 +1,7 @@
 """Report tables: console lines, dashboard chart points and headlines.
 
 Every report is a table computed by Spark over all requests at once; text is
-assembled with `concat` and `format_string`, never on the driver. Console
+assembled with `concat` and `format_string`, never on the Spark driver. Console
 numbers use four decimals (`fixed4`); dashboard numbers use the first five
 characters of the fixed-notation value (`first5`).
 """
@@ -43,11 +43,11 @@ def rounded_text(df: DataFrame, columns, keys=("symbol",)) -> DataFrame:
 
 def _bands_of(sym: Column, mu: Column, sd: Column):
     """(k, label, from, to) of the three historical bands: sd -/+ k*mu."""
-    from volscope.operators.bands import REFERENCE_LABELS
+    from volscope.operators.bands import BAND_LABELS
 
     return [
         (k, F.lit(float(label)), sd - k * mu, sd + k * mu)
-        for k, label in zip((1, 2, 3), REFERENCE_LABELS)
+        for k, label in zip((1, 2, 3), BAND_LABELS)
     ]
 
 

@@ -5,7 +5,7 @@
 
 Prints the console report (the verdict, then the preferred stock's three
 bands, or both stocks' bands on a tie) and, with --out, writes the one-row
-verdict table as Parquet. At most nine report lines reach the driver.
+verdict table as Parquet. At most nine report lines reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -204,7 +204,7 @@ def process_ticks(state: TickStreamState, batch: DataFrame, batch_id: int,
     b.write.mode("overwrite").parquet(stage)
     b = spark.read.parquet(stage)
 
-    # A bounded set of block numbers reaches the driver to prune the log read.
+    # A bounded set of block numbers reaches the Spark driver to prune the log read.
     blocks = [r.block for r in b.select("block").distinct().collect()]
     prior = (
         state.landed.all().where(F.col("block").isin(blocks)).drop("block")
