@@ -84,23 +84,49 @@ def least_volatile(profile: DataFrame, members: DataFrame | None = None) -> Data
     return m.join(low, ["list_id", "stddev_return"], "left_semi").select("list_id", *cols)
 
 
+def running_rank(counts: DataFrame, value: str, count: str, partitions: int = 64) -> DataFrame:
+    """1 + the total `count` of rows with a strictly lower `value`, for each
+    distinct value, plus the grand total `n`.
+
+    Distributed: the values are range-partitioned and sorted, each partition
+    computes its running sum, and partition offsets come from per-partition
+    totals (one small row per partition). No step sorts all values in one
+    task.
+    """
+    parted = counts.repartitionByRange(partitions, value).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    totals = parted.groupBy("_pid").agg(F.sum(count).alias("_tot"))
+    # One row per partition: ordering the partition totals is bounded.
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+        F.sum("_tot").over(Window.partitionBy()).alias("n"),
+    )
+    within = Window.partitionBy("_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = parted.join(F.broadcast(offsets), "_pid").select(
+        value,
+        (F.col("_off") + F.coalesce(F.sum(count).over(within), F.lit(0)) + 1)
+        .cast("long")
+        .alias("rank"),
+        "n",
+    )
+    return ranked
+
+
 def volatility_ranking(profile: DataFrame) -> DataFrame:
     """Rank symbols by stddev_return, lowest first: exact ties share a rank
     and leave gaps; pct_rank = (rank - 1) / (n - 1), 0 when n is 1.
 
-    The rank is 1 + the number of strictly lower values. It is computed as a
-    running sum over per-value counts, which have one row per distinct
-    deviation: the size of the symbol universe, not of the bar history.
+    The rank is 1 + the number of symbols with a strictly lower deviation,
+    computed as a distributed running sum over per-value counts.
     """
     p = profile.where(F.col("stddev_return").isNotNull() & ~F.isnan("stddev_return"))
     counts = p.groupBy("stddev_return").agg(F.count(F.lit(1)).alias("c"))
-    before = Window.orderBy("stddev_return").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    ranked = counts.select(
-        "stddev_return",
-        (F.coalesce(F.sum("c").over(before), F.lit(0)) + 1).cast("long").alias("vol_rank"),
-        F.sum("c").over(everything).alias("n"),
-    )
+    ranked = running_rank(counts, "stddev_return", "c").withColumnRenamed("rank", "vol_rank")
     pct = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(
         (F.col("vol_rank") - 1) / (F.col("n") - 1)
     )

@@ -302,8 +302,10 @@ def compare_two_symbols(
 def two_symbol_frame(spark, base_dir, first, second, start=DEFAULT_START, end=None):
     """The one-request verdict frame behind `compare_two_symbols`."""
     end_col = utc_today() if end is None else F.lit(str(end)).cast("date")
+    # The id comes from the one-row range rather than a literal, so the
+    # optimizer keeps the joins on request_id as equi-joins.
     req = spark.range(1).select(
-        F.lit(0).cast("long").alias("request_id"),
+        F.col("id").alias("request_id"),
         clean_symbol(F.lit(first).cast("string")).alias("symbol_a"),
         clean_symbol(F.lit(second).cast("string")).alias("symbol_b"),
         F.lit(str(start)).cast("date").alias("start_eff"),
