@@ -15,8 +15,7 @@ if ROOT not in sys.path:
 
 
 def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import os
+
 import pandas as pd
 
 RAW_TABLES = [
@@ -21,6 +23,11 @@ RAW_TABLES = [
 ]
 
 
+def data_dir(scale: str) -> str:
+    """A generated warehouse folder under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(base_dir: str):
     import duckdb
 

@@ -8,8 +8,7 @@ import pytest
 from volscope.plans import jobs
 from volscope.plans.reference_sql import queries
 
-from conftest import data_dir
-from frames import assert_same, duck
+from frames import assert_same, data_dir, duck
 
 NAMES = sorted(queries())
 
