@@ -217,3 +217,22 @@ def test_laws(spark, bars):
     for r in risk_profile(daily_returns(bars)).collect():
         if r.stddev_return is not None:
             assert math.isclose(r.stddev_return ** 2, r.var_return, rel_tol=1e-12, abs_tol=1e-18)
+
+
+def test_four_decimals_round_the_exact_binary_value(spark):
+    """Values whose shortest decimal form sits on a fifth-decimal midpoint
+    round by their exact binary value, half away from zero."""
+    import decimal
+    from decimal import Decimal, ROUND_HALF_UP
+
+    decimal.getcontext().prec = 60
+    rnd = random.Random(17)
+    vals = [0.00015, -0.00015, 0.03125, 1.00005, -7.00005, 0.12345]
+    vals += [rnd.randint(-10**6, 10**6) / 1e5 + 0.00005 for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for r in df.select("x", fixed4("x").alias("t")).collect():
+        want = f"{Decimal(r.x).quantize(Decimal('0.0001'), rounding=ROUND_HALF_UP):.4f}"
+        if want.lstrip("-") == "0.0000":
+            assert r.t.lstrip("-") == "0.0000"
+        else:
+            assert r.t == want, (r.x, r.t, want)

@@ -26,11 +26,39 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != F.lit(0.0), num / den)
 
 
+def _below_midpoint(x: Column, n: Column) -> Column:
+    """Whether |x| is strictly below |n| / 1e5, using the exact product
+    x * 1e5 = p + e (Dekker's split; 1e5 needs no split), so the comparison
+    is made on the exact binary value of x."""
+    c = x * F.lit(134217729.0)
+    xh = c - (c - x)
+    xl = x - xh
+    p = x * F.lit(1e5)
+    e = (xh * F.lit(1e5) - p) + xl * F.lit(1e5)
+    diff = (p - n) + e
+    return ((x > 0) & (diff < 0)) | ((x < 0) & (diff > 0))
+
+
 def fixed4(col: Column | str) -> Column:
     """Four-decimal text, rounded half away from zero from the exact binary
-    value: 0.03125 gives '0.0313', 1.234e-05 gives '0.0000'. NULL stays NULL."""
+    value: 0.03125 gives '0.0313', 1.234e-05 gives '0.0000'. NULL stays NULL.
+
+    `format_string('%.4f')` rounds the shortest decimal form of the double.
+    That differs from the exact binary value only when the shortest form ends
+    exactly in 5 at the fifth decimal (0.00015 is 0.000149999... in binary);
+    in that case the exact product decides, and a value below the midpoint is
+    truncated toward zero instead."""
     c = _c(col)
-    return F.when(c.isNotNull(), F.format_string("%.4f", c))
+    d = c.try_cast("decimal(38,18)")
+    n5 = d * F.lit(100000)
+    is_mid = (n5 == F.floor(n5)) & (F.abs(n5) % 10 == 5)
+    below = _below_midpoint(c, n5.cast("double"))
+    scaled = d * F.lit(10000)
+    toward_zero = F.when(c > 0, F.floor(scaled)).otherwise(F.ceil(scaled)) / F.lit(10000)
+    text = F.when(
+        is_mid & below, toward_zero.cast("decimal(38,4)").cast("string")
+    ).otherwise(F.format_string("%.4f", c))
+    return F.when(c.isNotNull(), text)
 
 
 def first5(col: Column | str) -> Column:
