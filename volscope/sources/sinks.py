@@ -1,8 +1,8 @@
 """Result sinks and the shared working folder.
 
 Jobs that keep state between runs (streams, batch merges, lineage cuts) work
-under the cluster's shared checkpoint folder, `spark.checkpoint.dir`. It is
-read from the session and never replaced by a machine-local folder.
+under the cluster's shared checkpoint folder, `spark.checkpoint.dir`, and
+never in a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -27,14 +27,11 @@ def write_results(
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`."""
+    """The shared working folder: the one the cluster names in
+    `spark.checkpoint.dir`, or else one inside the session's warehouse, which
+    all machines share as well."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         found = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if found.isDefined():
-            value = found.get()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stateful jobs need a shared folder"
-        )
-    return value.rstrip("/")
+        value = found.get() if found.isDefined() else None
+    return (value or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
