@@ -105,15 +105,39 @@ def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def grams(h: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every `n` neighbours within a row, and the row of each."""
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    """Hashes of every `n` neighbours within a row, and where each begins."""
     if len(h) < n:
-        return np.zeros(0, np.uint64), row[:0]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = np.zeros(len(h) - n + 1, np.uint64)
     for j in range(n):
         total += h[j : len(h) - n + 1 + j] * np.uint64(pow(BASE, 2 * j + 1, 1 << 64))
-    whole = row[: len(total)] == row[n - 1 :]
-    return mix(total)[whole], row[: len(total)][whole]
+    row = row_numbers(rows)
+    at = np.flatnonzero(row[: len(total)] == row[n - 1 :])
+    return mix(total[at]), at
+
+
+def row_numbers(rows: np.ndarray) -> np.ndarray:
+    """The row of every value."""
+    return np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+
+
+def byte_grams(data: np.ndarray, rows: np.ndarray, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket of 2 ** bits for every `n` bytes within a row, and the row of
+    each. Directly repeated words, which leave no trace in single n-grams, add
+    one to bucket 0 each, which stands for them alone."""
+    start, end, before = words(data, rows)
+    h = span_hashes(data, start, end)
+    owner = row_numbers(before)
+    twice = owner[1:][(h[1:] == h[:-1]) & (owner[1:] == owner[:-1])]
+    if len(data) < n:
+        return np.zeros(len(twice), np.int64), twice
+    key = np.zeros(len(data) - n + 1, np.uint64)
+    for j in range(n):
+        key = (key << np.uint64(8)) | data[j : len(data) - n + 1 + j]
+    row = row_numbers(rows)
+    whole = row[: len(key)] == row[n - 1 :]
+    bucket = (mix(key[whole]) >> np.uint64(64 - bits)).astype(np.int64)
+    return np.concatenate([np.maximum(bucket, 1), twice * 0]), np.concatenate([row[: len(key)][whole], twice])
 
 
 def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
