@@ -40,3 +40,15 @@ def test_other_batch_boundaries(spark, sf0001):
     store = BarStore(spark, root)
     store.apply(raw)
     assert same(store.table(), jobs.ingest_daily_bars(spark, sf0001))
+
+
+def test_a_batch_in_two_parts(spark, sf0001):
+    """Half of every month first; then all rows, or only the missing ones."""
+    raw = read_table(spark, sf0001, "daily_bars").withColumn("batch", month_key())
+    half = F.pmod(F.xxhash64("symbol", "bar_date", "loaded_at"), F.lit(2)) == 0
+    for second in (raw, raw.where(~half)):
+        store = BarStore(spark, f"{scratch_root(spark)}/store-{uuid.uuid4().hex[:8]}")
+        store.apply(raw.where(half))
+        store.compact()
+        assert store.apply(second)
+        assert same(store.table(), jobs.ingest_daily_bars(spark, sf0001))

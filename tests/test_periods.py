@@ -1,4 +1,4 @@
-"""Period verdicts (running moments and a day lookup) against a brute-force
+"""Period verdicts (return blocks and a day lookup) against a brute-force
 computation that filters each symbol's bars to the period and recomputes the
 returns from scratch. The requests are made up for the test and cover
 periods before, inside, across and after the data, empty and inverted
@@ -83,3 +83,25 @@ def test_period_verdicts_match_brute_force(spark):
             assert r.outcome == "tie"
         if r.stddev_a is None or r.stddev_b is None:
             assert r.outcome == "undefined" and r.preferred is None
+
+
+def test_quiet_stretches_tie_and_outside_prices_do_not_matter(spark):
+    """Made-up prices: both symbols stand still in the period, one after wild
+    moves; a third had a price near zero long before its period."""
+    day, loaded = dt.date(2020, 1, 1), dt.datetime(2021, 1, 1)
+    rnd, rows = random.Random(9), []
+    for i in range(300):
+        still = 100 <= i < 200
+        prices = {"CALM": 7.0 if still else 7.0 + i % 5, "WILD": 31.7 if still else rnd.uniform(0.01, 900)}
+        prices["TINY"] = 0.000001 if i == 60 else 50 + rnd.gauss(0, 1)
+        for sym, px in prices.items():
+            rows.append((sym, day + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, px, 1, loaded))
+    returns = daily_returns(spark.createDataFrame(rows, DAILY_BARS))
+    ask = [(n, loaded, 1, a, b, day + dt.timedelta(days=s), day + dt.timedelta(days=e))
+           for n, (a, b, s, e) in enumerate([("CALM", "WILD", 100 + k, 200 - k) for k in range(40)] + [("TINY", "CALM", 100, 260)])]
+    out = {r.request_id: r for r in pair_period_frame(normalize_requests(spark.createDataFrame(ask, COMPARE_REQUESTS)), returns).collect()}
+    for n in range(40):
+        assert (out[n].stddev_a, out[n].stddev_b, out[n].outcome) == (0.0, 0.0, "tie")
+    tiny = [r[6] for r in rows if r[0] == "TINY"][100:260]
+    want = statistics.stdev((b - a) / a for a, b in zip(tiny, tiny[1:]))
+    assert math.isclose(out[40].stddev_a, want, rel_tol=1e-12)

@@ -8,12 +8,12 @@ bar and previous bar both lie inside the period.
 
 Scale design. Joining every request to every bar of its symbols costs
 requests x history rows and piles a popular symbol's requests into one join
-key. Instead each symbol's returns are turned once into running moments
-(count, sum and sum of squares of the return minus the symbol's mean), and a
-calendar lookup maps every day of the symbol's span to the number of bars
-before it. A period's moments are then the difference of two running moments,
-found by two equi-joins on (symbol, day). Cost: one pass over the bars plus
-one lookup per request side.
+key. Instead a calendar lookup gives the number of a symbol's bars before any
+day, and the returns are summed up once in blocks of 1, 2, 4, 8, ... bars.
+A period is then the union of at most two blocks of each size, found by
+equi-joins. Blocks carry count, mean and squared deviations and are merged by
+adding, never by subtracting, so prices outside a period can't touch its
+result. Cost: one pass over the bars plus a few lookups per request side.
 """
 
 from __future__ import annotations
@@ -94,89 +94,73 @@ def request_sides(norm: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
-def return_prefix(returns: DataFrame) -> DataFrame:
-    """Per symbol and row: running count, sum and sum of squares of the
-    returns up to that row, each return shifted by the symbol's mean return to
-    keep the later differences well conditioned."""
-    r = F.col("daily_return")
-    shifted = returns.select(
-        "symbol",
-        "bar_date",
-        "row_num",
-        "daily_return",
-        F.avg(r).over(Window.partitionBy("symbol")).alias("shift"),
-    )
-    run = (
-        Window.partitionBy("symbol")
-        .orderBy("row_num")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+#: Blocks of up to 2 ** 15 bars: more than a century of trading days.
+LEVELS = 16
+
+
+def return_blocks(returns: DataFrame) -> DataFrame:
+    """Count, mean and summed squared deviations of the returns in each block:
+    (symbol, level, block, n, mean, m2). A block of level l has 2 ** l bars."""
+    row = F.col("row_num") - 1
+    levels = F.array(
+        *[F.struct(F.lit(k).alias("level"), F.shiftright(row, k).alias("block")) for k in range(LEVELS)]
     )
-    x = F.col("daily_return") - F.col("shift")
-    return shifted.select(
-        "symbol",
-        "bar_date",
-        "row_num",
-        "shift",
-        F.count(x).over(run).alias("cn"),
-        F.coalesce(F.sum(x).over(run), F.lit(0.0)).alias("cs"),
-        F.coalesce(F.sum(x * x).over(run), F.lit(0.0)).alias("cq"),
+    r = F.col("daily_return")
+    return (
+        returns.where(r.isNotNull())
+        .select("symbol", "daily_return", F.inline(levels))
+        .groupBy("symbol", "level", "block")
+        .agg(F.count(r).alias("n"), F.avg(r).alias("mean"), (F.var_pop(r) * F.count(r)).alias("m2"))
     )
 
 
-def day_lookup(prefix: DataFrame) -> DataFrame:
-    """(symbol, day) -> bars before that day (k), running moments at bar k
-    and at bar k + 1, for every day from the symbol's first bar to the day
-    after its last. Size: the calendar span of each symbol's history."""
+def blocks_between(start: Column, end: Column) -> Column:
+    """The blocks that together hold the rows from `start` to before `end`
+    (counted from 0), as an array of (level, block)."""
+    parts = []
+    for k in range(LEVELS):
+        a, b = F.shiftright(start + ((1 << k) - 1), k), F.shiftright(end, k)
+        parts.append(F.when((a < b) & (a % 2 == 1), F.struct(F.lit(k).alias("level"), a.alias("block"))))
+        parts.append(F.when((a < b) & (b % 2 == 1), F.struct(F.lit(k).alias("level"), (b - 1).alias("block"))))
+    return F.array_compact(F.array(*parts))
+
+
+def merged_moments(blocks: Column) -> Column:
+    """(n, mean, m2) of all values behind an array of such structs."""
+
+    def add(x: Column, y: Column) -> Column:
+        n, gap = x["n"] + y["n"], y["mean"] - x["mean"]
+        return F.struct(
+            n.alias("n"),
+            (x["mean"] + gap * y["n"] / n).alias("mean"),
+            (x["m2"] + y["m2"] + gap * gap * x["n"] * y["n"] / n).alias("m2"),
+        )
+
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+    return F.aggregate(blocks, none, add)
+
+
+def day_lookup(returns: DataFrame) -> DataFrame:
+    """(symbol, day) -> bars before that day (k), for every day from the
+    symbol's first bar to the day after its last. Size: the calendar span of
+    each symbol's history."""
     order = Window.partitionBy("symbol").orderBy("row_num")
-    nxt = prefix.select(
-        "symbol",
-        "bar_date",
-        "row_num",
-        "shift",
-        "cn",
-        "cs",
-        "cq",
-        F.lead("bar_date").over(order).alias("next_date"),
-        F.lead("cn").over(order).alias("cn1"),
-        F.lead("cs").over(order).alias("cs1"),
-        F.lead("cq").over(order).alias("cq1"),
-    )
+    nxt = returns.select("symbol", "bar_date", "row_num", F.lead("bar_date").over(order).alias("next_date"))
     last_day = F.coalesce(F.col("next_date"), F.date_add("bar_date", 1))
-    after = nxt.select(
-        "symbol",
-        F.explode(F.sequence(F.date_add("bar_date", 1), last_day)).alias("day"),
-        F.col("row_num").alias("k"),
-        "shift",
-        "cn",
-        "cs",
-        "cq",
-        "cn1",
-        "cs1",
-        "cq1",
-    )
-    zero = F.lit(0.0)
-    first = nxt.where(F.col("row_num") == 1).select(
-        "symbol",
-        F.col("bar_date").alias("day"),
-        F.lit(0).alias("k"),
-        "shift",
-        F.lit(0).cast("long").alias("cn"),
-        zero.alias("cs"),
-        zero.alias("cq"),
-        "cn",
-        "cs",
-        "cq",
-    ).toDF("symbol", "day", "k", "shift", "cn", "cs", "cq", "cn1", "cs1", "cq1")
-    return after.unionByName(first)
-
-
-def period_index(returns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The per-symbol span (first and last bar) and the day lookup, which
-    together answer any period query. Build once and reuse across batches."""
+    first_day = F.when(F.col("row_num") == 1, F.col("bar_date")).otherwise(F.date_add("bar_date", 1))
+    days = nxt.select("symbol", "bar_date", "row_num", F.explode(F.sequence(first_day, last_day)).alias("day"))
+    k = F.when(F.col("day") == F.col("bar_date"), 0).otherwise(F.col("row_num"))
+    return days.select("symbol", "day", k.cast("int").alias("k"))
+
+
+def period_index(returns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The per-symbol span (first and last bar), the day lookup and the return
+    blocks, which together answer any period query. Build once and reuse
+    across batches."""
     bounds = returns.groupBy("symbol").agg(
         F.min("bar_date").alias("first_day"), F.max("bar_date").alias("last_day")
     )
-    return bounds, day_lookup(return_prefix(returns))
+    return bounds, day_lookup(returns), return_blocks(returns)
 
 
 def period_profiles(
@@ -187,21 +171,20 @@ def period_profiles(
     start_eff, end_eff, ...); unknown or NULL symbols give n_returns 0 and
     NULL statistics.
 
-    Each side becomes two probes (its clamped start and end day) that meet
-    the day lookup in a single equi-join; one aggregate per side then takes
-    the difference of the running moments.
+    Sides that ask for the same symbol and period are computed once. Each
+    becomes two probes (its clamped start and end day) of the day lookup, which
+    give the range of bars, and then the blocks of that range.
     """
-    bounds, lookup = period_index(returns) if index is None else index
-    s = sides.join(bounds, "symbol", "left")
+    bounds, lookup, blocks = period_index(returns) if index is None else index
+    keys = ["symbol", "start_eff", "end_eff"]
+    s = sides.select(*keys).distinct().join(bounds, "symbol")
 
     def clamp(c: str) -> Column:
         lo, hi = F.col("first_day"), F.date_add("last_day", 1)
         return F.least(F.greatest(F.col(c), lo), hi)
 
-    keys = ["request_id", "side"]
     probes = s.select(
         *keys,
-        "symbol",
         F.inline(
             F.array(
                 F.struct(F.lit(0).alias("end"), clamp("start_eff").alias("day")),
@@ -209,32 +192,24 @@ def period_profiles(
             )
         ),
     )
-    hit = probes.join(lookup, ["symbol", "day"])
-    at_start, at_end = F.col("end") == 0, F.col("end") == 1
-    g = hit.groupBy(*keys).agg(
-        F.max(F.when(at_start, F.col("k"))).alias("ks"),
-        F.max(F.when(at_end, F.col("k"))).alias("ke"),
-        F.max("shift").alias("shift"),
-        F.max(F.when(at_start, F.col("cn1"))).alias("sn"),
-        F.max(F.when(at_start, F.col("cs1"))).alias("ss"),
-        F.max(F.when(at_start, F.col("cq1"))).alias("sq"),
-        F.max(F.when(at_end, F.col("cn"))).alias("en"),
-        F.max(F.when(at_end, F.col("cs"))).alias("es"),
-        F.max(F.when(at_end, F.col("cq"))).alias("eq"),
+    rows = probes.join(lookup, ["symbol", "day"]).groupBy(*keys).agg(
+        F.max(F.when(F.col("end") == 0, F.col("k"))).alias("start"),
+        F.max(F.when(F.col("end") == 1, F.col("k"))).alias("stop"),
+    )
+    # The first bar of a period has no return there.
+    parts = rows.select(*keys, F.inline(blocks_between(F.col("start") + 1, F.col("stop"))))
+    moments = (
+        parts.join(blocks, ["symbol", "level", "block"])
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("level", "block", "n", "mean", "m2"))).alias("b"))
+        .select(*keys, merged_moments(F.col("b")).alias("m"))
     )
-    j = sides.join(g, keys, "left")
-    valid = F.coalesce(F.col("ke") >= F.col("ks") + 2, F.lit(False))
-    n = F.when(valid, F.col("en") - F.col("sn")).otherwise(F.lit(0)).cast("long")
-    sx = F.col("es") - F.col("ss")
-    qx = F.col("eq") - F.col("sq")
-    j = j.withColumn("n_returns", n)
-    cnt = F.col("n_returns")
-    mean = F.when(cnt > 0, F.col("shift") + sx / cnt)
-    var = F.when(cnt > 1, F.greatest((qx - sx * sx / cnt) / (cnt - 1), F.lit(0.0)))
-    return j.select(
+    n = F.coalesce(F.col("m.n"), F.lit(0).cast("long"))
+    var = F.when(n > 1, F.col("m.m2") / (n - 1))
+    return sides.join(moments, keys, "left").select(
         *sides.columns,
-        "n_returns",
-        mean.alias("mean_return"),
+        n.alias("n_returns"),
+        F.when(n > 0, F.col("m.mean")).alias("mean_return"),
         var.alias("var_return"),
         F.sqrt(var).alias("stddev_return"),
     )
@@ -281,13 +256,6 @@ VERDICT_COLUMNS = [
 ]
 
 
-def period_verdicts(requests: DataFrame, returns: DataFrame) -> DataFrame:
-    """Console-rule verdict of every request over its own period."""
-    return pair_period_frame(normalize_requests(requests), returns).select(
-        *VERDICT_COLUMNS
-    )
-
-
 def bar_versions(deliveries: DataFrame) -> DataFrame:
     """Each bar's successive versions with their validity interval.
 

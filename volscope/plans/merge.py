@@ -1,20 +1,18 @@
 """Upsert vendor deliveries batch by batch into a stored clean bar table.
 
-Deliveries arrive in batches (here: the UTC calendar month of loaded_at). The
-store keeps, per committed batch, that batch's winning row for each
-(symbol, bar_date) it carries, in the partition `batch=<key>` of a delta
-table, plus one commit marker per batch. The stored clean table is the
-newest-wins fold of all committed deltas: a row replaces another only when
-its loaded_at is later, or equal with a greater close, then a greater
-adj_close (NULL lowest); new keys are inserted and nothing is deleted.
-
-Because the fold is an order-independent maximum, applying a batch twice
-changes nothing, and other batch boundaries or orders give the same table.
-Pending batches are written in one job, one partition each (dynamic partition
-overwrite, so rewriting a batch replaces only its own partition), and are
-committed only after their data is written; a stopped run resumes with the
-batches that have no marker. A base snapshot, when present, is folded in
-with the deltas on read.
+Deliveries arrive in batches (here: the UTC calendar month of loaded_at). Every
+application writes the winning rows of its batches to a delta folder of its
+own, `deltas/<n>`, and then one marker per batch that names what it read. The
+stored clean table is the newest-wins fold of the latest base snapshot and all
+committed deltas after it: a row replaces another only when its loaded_at is
+later, or equal with a greater close, then a greater adj_close (NULL lowest);
+new keys are inserted and nothing is deleted.
+
+Because the fold is an order-independent maximum, applying rows twice changes
+nothing, other batch boundaries or orders give the same table, and a batch
+may come in several parts. A batch is skipped only if exactly the same rows
+were applied before. A run that stopped before its markers left nothing that
+readers see. `compact` folds the deltas into a new base. One writer at a time.
 """
 
 from __future__ import annotations
@@ -40,78 +38,66 @@ class BarStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.deltas = f"{self.root}/deltas"
-        self.commits = f"{self.root}/_commits"
-        self.base = f"{self.root}/base"
 
-    def _fs(self):
+    def _markers(self) -> list[list[str]]:
+        """What was committed: [number, batch key, fingerprint], or [number,
+        "base"] for a snapshot of everything before that number."""
+        path = f"{self.root}/_commits"
+        if not path_exists(self.spark, path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().getName().split("~") for s in fs.listStatus(p)]
+
+    def _commit(self, names: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, p.getFileSystem(conf)
+        for name in names:
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{name}")
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
     def committed(self) -> set[str]:
-        """Keys of committed batches (one marker file per batch)."""
-        if not path_exists(self.spark, self.commits):
-            return set()
-        jvm, fs = self._fs()
-        return {s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.commits))}
-
-    def _commit(self, keys: list[str]) -> None:
-        jvm, fs = self._fs()
-        for k in keys:
-            out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.commits}/{k}"), True)
-            out.close()
+        """Keys of the batches applied so far."""
+        return {m[1] for m in self._markers() if len(m) == 3}
+
+    def _next(self) -> int:
+        return 1 + max((int(m[0]) for m in self._markers()), default=-1)
 
     def apply(self, deliveries: DataFrame, batch_col: str = "batch") -> list[str]:
-        """Merge every batch of `deliveries` (raw rows with a `batch_col`
-        key) that is not yet committed; returns the keys applied."""
-        done = self.committed()
-        # One key per batch (a calendar month here): a bounded list.
-        keys = sorted(
-            r[0] for r in deliveries.select(batch_col).distinct().collect() if r[0] not in done
+        """Merge every batch of `deliveries` (raw rows with a `batch_col` key)
+        whose rows weren't applied before; returns the keys applied."""
+        done = {(m[1], m[2]) for m in self._markers() if len(m) == 3}
+        columns = [c for c in deliveries.columns if c != batch_col]
+        # One row per batch (a calendar month here): a bounded list.
+        prints = deliveries.groupBy(batch_col).agg(
+            F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).alias("print")
         )
-        if not keys:
+        new = sorted((str(k), p) for k, p in prints.collect() if (str(k), p) not in done)
+        if not new:
             return []
-        pending = deliveries.where(F.col(batch_col).isin(keys))
-        norm = normalized_deliveries(pending, keep=(batch_col,))
-        winners = norm.groupBy(batch_col, "symbol", "bar_date").agg(
-            F.max(
-                F.struct("loaded_at", "close", "adj_close", "open", "high", "low", "volume")
-            ).alias("w")
-        )
-        rows = winners.select(
-            F.col(batch_col).alias("batch"),
-            "symbol",
-            "bar_date",
-            *[F.col(f"w.{c}").alias(c) for c in CLEAN_BARS.fieldNames()[2:]],
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.deltas)
-        )
-        self._commit(keys)
+        keys, number = [k for k, _ in new], self._next()
+        pending = deliveries.where(F.col(batch_col).cast("string").isin(keys))
+        rows = latest_delivery(normalized_deliveries(pending)).select(*CLEAN_BARS.fieldNames())
+        rows.write.mode("overwrite").parquet(f"{self.root}/deltas/{number}")
+        self._commit([f"{number}~{k}~{p}" for k, p in new])
         return keys
 
+    def compact(self) -> None:
+        """Fold everything committed into a new base snapshot."""
+        number = self._next()
+        self.table().write.mode("overwrite").parquet(f"{self.root}/base/{number}")
+        self._commit([f"{number}~base"])
+
     def table(self) -> DataFrame:
-        """The stored clean bar table: newest row per (symbol, bar_date) over
-        the base snapshot and every committed delta."""
-        parts = []
-        done = sorted(self.committed())
-        if path_exists(self.spark, self.deltas) and done:
-            d = self.spark.read.option("basePath", self.deltas).parquet(self.deltas)
-            d = d.where(F.col("batch").cast("string").isin(done)).drop("batch")
-            parts.append(d.select(*CLEAN_BARS.fieldNames()))
-        if path_exists(self.spark, self.base):
-            parts.append(self.spark.read.parquet(self.base).select(*CLEAN_BARS.fieldNames()))
-        if not parts:
+        """The stored clean bar table: newest row per (symbol, bar_date)."""
+        markers = self._markers()
+        base = max((int(m[0]) for m in markers if len(m) == 2), default=None)
+        deltas = sorted({int(m[0]) for m in markers if len(m) == 3 and (base is None or int(m[0]) > base)})
+        paths = [f"{self.root}/deltas/{n}" for n in deltas]
+        paths += [f"{self.root}/base/{base}"] if base is not None else []
+        if not paths:
             return self.spark.createDataFrame([], CLEAN_BARS)
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
-        return latest_delivery(allrows).select(*CLEAN_BARS.fieldNames())
+        return latest_delivery(self.spark.read.schema(CLEAN_BARS).parquet(*paths)).select(*CLEAN_BARS.fieldNames())
 
 
 def merge_bar_deliveries(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

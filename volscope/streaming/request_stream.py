@@ -1,22 +1,24 @@
 """Answer comparison requests continuously as they arrive.
 
-The clean bars are a table. At start the stream builds the period index of
-their returns (per-symbol span and day lookup, see
-`volscope.operators.requests`) and writes it under its root, cutting the
-lineage; every micro-batch of requests is then answered by lookups into that
+The clean bars are a table. At every start the stream builds the period index
+of their returns (per-symbol span, day lookup and return blocks, see
+`volscope.operators.requests`) in a new folder under its root. So a restart
+answers from the bars as they are then, and never from an index whose writing
+was cut short. Every micro-batch of requests is then answered by lookups into that
 index. A micro-batch writes its verdicts to its own log folder, so a replayed
 batch replaces its rows and no request is answered twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volscope.operators.requests import VERDICT_COLUMNS, normalize_requests, pair_period_frame, period_index
 from volscope.operators.returns import daily_returns
 from volscope.schemas import COMPARE_REQUESTS, VERDICTS
-from volscope.streaming.logs import BatchLog, path_exists
+from volscope.streaming.logs import BatchLog
 
 
 class RequestStreamState:
@@ -25,14 +27,13 @@ class RequestStreamState:
         self.root = root.rstrip("/")
         self.verdicts = BatchLog(spark, f"{self.root}/verdicts", VERDICTS)
 
-    def index(self, bars: DataFrame):
-        """Write the period index once per deployment and read it back."""
-        b_path, l_path = f"{self.root}/index/bounds", f"{self.root}/index/lookup"
-        if not (path_exists(self.spark, b_path) and path_exists(self.spark, l_path)):
-            bounds, lookup = period_index(daily_returns(bars))
-            bounds.write.mode("overwrite").parquet(b_path)
-            lookup.write.mode("overwrite").parquet(l_path)
-        return self.spark.read.parquet(b_path), self.spark.read.parquet(l_path)
+    def index(self, bars: DataFrame) -> list[DataFrame]:
+        """Write the period index of `bars` and read it back."""
+        folder, out = f"{self.root}/index/{uuid.uuid4().hex}", []
+        for name, part in zip(("bounds", "lookup", "blocks"), period_index(daily_returns(bars))):
+            part.write.parquet(f"{folder}/{name}")
+            out.append(self.spark.read.schema(part.schema).parquet(f"{folder}/{name}"))
+        return out
 
     def current_verdicts(self) -> DataFrame:
         return self.verdicts.latest_by_key(["request_id"])
