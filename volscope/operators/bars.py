@@ -31,6 +31,10 @@ BAR_COLUMNS = [
 ]
 
 
+#: Columns that don't decide which delivery of a bar is the newest.
+OPTIONAL = ("open", "high", "low", "volume")
+
+
 def as_instant(value: dt.datetime | dt.date | str | Column) -> Column:
     """A point in time as a timestamp column. Naive values are taken as UTC,
     whatever the session time zone."""
@@ -50,17 +54,15 @@ def as_instant(value: dt.datetime | dt.date | str | Column) -> Column:
 def normalized_deliveries(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw deliveries with clean ticker text and NaN adjusted closes as NULL;
     rows with a blank ticker or no date are dropped. `keep` names extra
-    columns to carry along."""
+    columns to carry along. Prices and volumes that `raw` lacks are left out."""
+    rest = [c for c in OPTIONAL if c in raw.columns]
     return raw.select(
         *keep,
         clean_symbol("symbol").alias("symbol"),
         "bar_date",
-        "open",
-        "high",
-        "low",
         "close",
         nan_to_null("adj_close").alias("adj_close"),
-        "volume",
+        *rest,
         "loaded_at",
     ).where((F.col("symbol") != "") & F.col("bar_date").isNotNull())
 
@@ -69,21 +71,16 @@ def latest_delivery(deliveries: DataFrame) -> DataFrame:
     """One row per (symbol, bar_date): the newest delivery.
 
     Order: latest loaded_at, then greatest close, then greatest adj_close
-    (NULL lowest); remaining columns only make the pick deterministic.
+    (NULL lowest); remaining columns only make the pick deterministic, so a
+    caller that needs adjusted closes alone can leave them out.
     """
-    pick = F.max(
-        F.struct("loaded_at", "close", "adj_close", "open", "high", "low", "volume")
-    ).alias("w")
+    rest = [c for c in OPTIONAL if c in deliveries.columns]
+    pick = F.max(F.struct("loaded_at", "close", "adj_close", *rest)).alias("w")
+    prices = [c for c in ("open", "high", "low") if c in rest]
+    volume = ["volume"] if "volume" in rest else []
+    out = [*prices, "close", "adj_close", *volume, "loaded_at"]
     return deliveries.groupBy("symbol", "bar_date").agg(pick).select(
-        "symbol",
-        "bar_date",
-        "w.open",
-        "w.high",
-        "w.low",
-        "w.close",
-        "w.adj_close",
-        "w.volume",
-        "w.loaded_at",
+        "symbol", "bar_date", *[f"w.{c}" for c in out]
     )
 
 
@@ -189,9 +186,10 @@ def restatements(raw: DataFrame) -> DataFrame:
         F.min_by(adj, first_key).alias("first_adj_close"),
         F.max_by(adj, last_key).alias("last_adj_close"),
         F.count_distinct("loaded_at").alias("n_versions"),
-        F.count_distinct(adj).alias("n_values"),
+        F.min(adj).alias("least"),
+        F.max(adj).alias("most"),
     )
-    return g.where(F.col("n_values") >= 2).select(
+    return g.where(F.col("least") < F.col("most")).select(
         "symbol",
         "bar_date",
         "first_adj_close",

@@ -88,14 +88,15 @@ def running_rank(counts: DataFrame, value: str, count: str, partitions: int = 64
     """1 + the total `count` of rows with a strictly lower `value`, for each
     distinct value, plus the grand total `n`.
 
-    Distributed: the values are range-partitioned and sorted, each partition
-    computes its running sum, and partition offsets come from per-partition
-    totals (one small row per partition). No step sorts all values in one
-    task.
+    Distributed: the values are cut into ranges at approximate quantiles, each
+    range computes its running sum, and its offset comes from the totals of
+    the ranges below (one small row per range). The cuts are found first, so
+    every use of a range agrees on what is in it. No step sorts all values in
+    one task.
     """
-    parted = counts.repartitionByRange(partitions, value).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    cuts = counts.approxQuantile(value, [i / partitions for i in range(1, partitions)], 0.001)
+    above = [F.when(F.col(value) > c, 1).otherwise(0) for c in sorted(set(cuts))]
+    parted = counts.withColumn("_pid", sum(above, F.lit(0)))
     totals = parted.groupBy("_pid").agg(F.sum(count).alias("_tot"))
     # One row per partition: ordering the partition totals is bounded.
     offsets = totals.select(

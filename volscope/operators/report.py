@@ -36,11 +36,6 @@ def band_line(symbol: Column, label: Column, lo: Column, hi: Column, fmt) -> Col
     )
 
 
-def rounded_text(df: DataFrame, columns, keys=("symbol",)) -> DataFrame:
-    """Keys plus `<column>_text` rendered with four decimals for each column."""
-    return df.select(*keys, *[fixed4(c).alias(f"{c}_text") for c in columns])
-
-
 def _bands_of(sym: Column, mu: Column, sd: Column):
     """(k, label, from, to) of the three historical bands: sd -/+ k*mu."""
     from volscope.operators.bands import BAND_LABELS

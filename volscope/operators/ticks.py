@@ -20,31 +20,27 @@ from volscope.functions.timeutil import utc_date, utc_floor
 LATE_AFTER_SECONDS = 60
 
 
-def dedup_ticks(raw: DataFrame) -> DataFrame:
-    """One row per tick_id: the copy received first (ties broken on the
-    remaining columns so reruns agree), clean ticker, NaN price as NULL, and
-    the number of raw copies."""
-    pick = F.min(
-        F.struct(
-            "received_at",
-            "traded_at",
-            "symbol",
-            "venue_code",
-            "price",
-            "size",
-            "trade_cond",
-        )
-    ).alias("w")
+def first_copies(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per tick_id: received_at, `columns` and n_copies (raw copies) of
+    the copy received first, ties broken on `columns` so reruns agree."""
+    pick = F.min(F.struct("received_at", *columns)).alias("w")
     g = raw.groupBy("tick_id").agg(pick, F.count(F.lit(1)).alias("n_copies"))
-    return g.select(
+    return g.select("tick_id", "w.*", "n_copies")
+
+
+def dedup_ticks(raw: DataFrame) -> DataFrame:
+    """One row per tick_id: the copy received first, with a clean ticker, NaN
+    price as NULL, and the number of raw copies."""
+    first = first_copies(raw, ["traded_at", "symbol", "venue_code", "price", "size", "trade_cond"])
+    return first.select(
         "tick_id",
-        clean_symbol(F.col("w.symbol")).alias("symbol"),
-        F.col("w.venue_code").alias("venue_code"),
-        F.col("w.traded_at").alias("traded_at"),
-        F.col("w.received_at").alias("received_at"),
-        nan_to_null(F.col("w.price")).alias("price"),
-        F.col("w.size").alias("size"),
-        F.col("w.trade_cond").alias("trade_cond"),
+        clean_symbol("symbol").alias("symbol"),
+        "venue_code",
+        "traded_at",
+        "received_at",
+        nan_to_null("price").alias("price"),
+        "size",
+        "trade_cond",
         "n_copies",
     )
 

@@ -36,7 +36,9 @@ def clean(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
 
 
 def returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return returns_of(clean(spark, base_dir))
+    """Daily returns, read from the columns that decide the adjusted close."""
+    raw = read_table(spark, base_dir, "daily_bars")
+    return returns_of(BR.clean_bars(raw.select("symbol", "bar_date", "loaded_at", "close", "adj_close")))
 
 
 def profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,7 +414,8 @@ def tick_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late prints and worst delay per day and venue."""
-    return T.late_report(ticks(spark, base_dir))
+    raw = read_table(spark, base_dir, "trade_ticks")
+    return T.late_report(T.first_copies(raw, ["traded_at", "venue_code"]))
 
 
 def intraday_realized_volatility(spark: SparkSession, base_dir: str) -> DataFrame:

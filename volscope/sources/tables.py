@@ -7,8 +7,6 @@ Spark prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from volscope.schemas import RAW_TABLES
@@ -18,16 +16,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table `name` from `base_dir` with its declared schema."""
     schema = RAW_TABLES[name]
     return spark.read.schema(schema).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-@dataclass(frozen=True)
-class Tables:
-    """Lazy handles on the raw tables of one warehouse folder."""
-
-    spark: SparkSession
-    base_dir: str
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
