@@ -12,7 +12,9 @@ A large group of near copies is never paired off. In each band's bucket the
 member with the smallest share of shingles of its own (the likely original) is
 compared with the others. After that only pairs that still lie in different
 components can matter, and of those only pairs whose shared part can be large
-enough: a shingle that no other candidate has can't be in an intersection.
+enough: a shingle that no other candidate has can't be in an intersection. In
+crowded buckets the same holds for shingles that few members have, unless both
+members of a pair have one of them; such pairs are found by that shingle.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from volscope.llm.store import stored
 BANDS, WIDTH = 32, 4
 BINS = BANDS * WIDTH
 EMPTY = np.uint64(2**64 - 1)
+#: Members of a bucket that is searched through its rare shingles, which at most
+#: RARE members of such buckets have.
+CROWDED, RARE = 50, 20
 SEEDS = A.mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(A.BASE))
 
 
@@ -119,6 +124,31 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(overlap(shared, F.size("p"), F.size("q"), percent)).select("a", "b")
 
 
+def pairs_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in one bucket but in different components that can be
+    similar. `placed` has key, doc_id, size, common and component."""
+
+    def joined(a: DataFrame, b: DataFrame, on: str, fits: Column = F.lit(True)) -> DataFrame:
+        met = a.alias("a").join(b.alias("b"), (F.col(f"a.{on}") == F.col(f"b.{on}")) & (F.col("a.component") != F.col("b.component")) & fits)
+        return met.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+
+    fits = overlap(F.least("a.common", "b.common"), F.col("a.size"), F.col("b.size"), percent)
+    buckets = placed.groupBy("key").agg(F.count("*").alias("m"), F.mode("component", True).alias("main"))
+    placed = placed.join(buckets, "key")
+    few = placed.where(f"m <= {CROWDED}")
+
+    crowd = placed.where(f"m > {CROWDED}")
+    held = crowd.select("doc_id", "component").distinct().join(sets, "doc_id").select("doc_id", "component", F.explode("shingles").alias("s"))
+    rare = held.groupBy("s").agg(F.count("*").alias("n")).where(f"n <= {RARE}").select("s")
+    held = stored(held.join(rare, "s"), "rare-shingles")
+    less = held.groupBy("doc_id").agg(F.count("*").alias("rare"))
+    crowd = crowd.join(less, "doc_id", "left").withColumn("common", F.col("size") - F.coalesce("rare", F.lit(0)))
+    crowd = stored(crowd.where(100 * F.col("common") >= percent * F.col("size")), "crowded-buckets")
+    # Of any two components in a bucket one isn't its main one.
+    aside = crowd.where("component <> main")
+    return joined(few, few, "key", fits).union(joined(held, held, "s")).union(joined(aside, crowd, "key", fits)).distinct()
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest
     doc_id that it is linked with, directly or through others) and kept, which
@@ -157,13 +187,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("key").agg(F.min("component").alias("u"), F.max("component").alias("v")).where("u < v")
     placed = stored(placed.join(split.select("key"), "key"), "split-buckets")
-    a, b = placed.alias("a"), placed.alias("b")
-    across = a.join(
-        b,
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-        & overlap(F.least("a.common", "b.common"), F.col("a.size"), F.col("b.size"), percent),
-    )
-    more = verified(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), sets, percent)
+    more = verified(pairs_across(placed, sets, percent), sets, percent)
 
     found = components(links.union(more)).withColumnRenamed("node", "first")
     rest = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
