@@ -42,6 +42,8 @@ def follow_copies(spark: SparkSession, landing: str, state: str) -> tuple[Stream
     The log gets the new entry of every digest that a batch touched."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # disk only as it fills
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     landed = spark.read.parquet(landing).schema
     seen = (
         session.readStream.schema(landed)
