@@ -31,8 +31,8 @@ LENGTH = 200
 GRAM = 32
 PLACE_BITS = 28
 #: Windows of text in a block, on average, and most of one anchor.
-BLOCK_WINDOWS = 8_000
-CROWD = 2_000
+BLOCK_WINDOWS = 4_000
+CROWD = 10_000
 
 
 def least_in_windows(key: np.ndarray, width: int) -> np.ndarray:
@@ -98,12 +98,12 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, most: int, la
         packed = packed << np.uint64(8) | padded[j : j + len(packed)]
     ranks = {k: packed >> np.uint64(64 - 8 * k) for k in (1, 2, 4)}
     rank, k = np.unique(packed, return_inverse=True)[1], 8
-    ranks[8] = rank
+    ranks[8] = rank.astype(np.int32)
     while 2 * k <= most:
         pair = rank * np.int64(len(packed) + 1)
         pair[: len(pair) - k] += rank[k:] + 1
         rank, k = np.unique(pair, return_inverse=True)[1], 2 * k
-        ranks[k] = rank
+        ranks[k] = rank.astype(np.int32)
     # `k` bytes and the last `k` bytes cover all `most` bytes.
     suffixes = np.lexsort((starts, rank[starts + most - k], rank[starts]))
     at = starts[suffixes]
