@@ -3,8 +3,8 @@
 A text is the set of its hashed byte n-grams. Each n-gram is weighted by the
 log ratio of how common it is among good and among bad texts, counted over all
 labelled texts; a linear hinge-loss model is then fitted to the weighted sets
-by dual coordinate descent. That last step works on a bounded sample with as
-many texts of either class, so one machine can do it at any size.
+by dual coordinate descent. That last step works on a bounded sample, so one
+machine can do it at any size.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from volscope.llm import arrays as A
 BITS = 18
 GRAM = 4
 #: Labelled texts, about, that the linear model is fitted to.
-FITTED = 3_000
+FITTED = 5_000
 PASSES = 10
-COST = 1.0
+COST = 10.0
 #: Turns the distance from the plane into a score.
 STEEPNESS = 4.0
 
@@ -32,7 +32,10 @@ STEEPNESS = 4.0
 def gram_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of n-grams of each text, and where each text starts."""
     bucket, row = A.byte_grams(*A.text_bytes(column), GRAM, BITS)
-    seen = np.sort(np.unique(row << BITS | bucket))
+    keys = row << BITS | bucket
+    if len(column) < 1 << (32 - BITS):
+        keys = keys.astype(np.uint32)  # sorts faster
+    seen = np.unique(keys).astype(np.int64)
     return seen & ((1 << BITS) - 1), np.searchsorted(seen, np.arange(len(column) + 1) << BITS)
 
 
@@ -92,10 +95,8 @@ def fit(labelled: DataFrame) -> Model:
     shares /= shares.sum(1, keepdims=True)
     ratio = np.log(shares[1] / shares[0]).astype(np.float32)
 
-    size = {k: n for k, n in labelled.groupBy("good").count().collect()}
-    share = {k: min(1.0, FITTED / 2 / n) for k, n in size.items()}
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = labelled.where(part < F.when(F.col("good"), share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
+    sample = labelled.where(part < FITTED / max(labelled.count(), 1))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for each in A.slices(batches):
