@@ -34,7 +34,7 @@ BLOCK = 128
 PERCENT = 90
 SEGMENT_IDS = 1 << 18
 #: Rows sorted together in one range of doc_ids.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 5_000
 
 
 def pack(ids: np.ndarray) -> bytes:
