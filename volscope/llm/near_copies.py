@@ -132,10 +132,15 @@ def pairs_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         met = a.alias("a").join(b.alias("b"), (F.col(f"a.{on}") == F.col(f"b.{on}")) & (F.col("a.component") != F.col("b.component")) & fits)
         return met.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
 
+    def with_keys(members: DataFrame) -> DataFrame:
+        return members.join(members.groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "doc_id")
+
+    # Near copies share many buckets; they meet in the first of these only.
     fits = overlap(F.least("a.common", "b.common"), F.col("a.size"), F.col("b.size"), percent)
+    fits &= F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))
     buckets = placed.groupBy("key").agg(F.count("*").alias("m"), F.mode("component", True).alias("main"))
     placed = placed.join(buckets, "key")
-    few = placed.where(f"m <= {CROWDED}")
+    few = with_keys(placed.where(f"m <= {CROWDED}"))
 
     crowd = placed.where(f"m > {CROWDED}")
     held = crowd.select("doc_id", "component").distinct().join(sets, "doc_id").select("doc_id", "component", F.explode("shingles").alias("s"))
@@ -143,7 +148,7 @@ def pairs_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     held = stored(held.join(rare, "s"), "rare-shingles")
     less = held.groupBy("doc_id").agg(F.count("*").alias("rare"))
     crowd = crowd.join(less, "doc_id", "left").withColumn("common", F.col("size") - F.coalesce("rare", F.lit(0)))
-    crowd = stored(crowd.where(100 * F.col("common") >= percent * F.col("size")), "crowded-buckets")
+    crowd = stored(with_keys(crowd.where(100 * F.col("common") >= percent * F.col("size"))), "crowded-buckets")
     # Of any two components in a bucket one isn't its main one.
     aside = crowd.where("component <> main")
     return joined(few, few, "key", fits).union(joined(held, held, "s")).union(joined(aside, crowd, "key", fits)).distinct()
