@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     UTF-8; null and short texts have no spans, and no match crosses texts.
     `length` is from 128 to 255."""
     found = stored(windows(docs, length), "text-windows")
-    common = found.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
+    # Written first, so that Spark can split an anchor with very many windows.
+    common = stored(found.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor"), "common-anchors")
     found = stored(found.join(common, "anchor"), "common-windows")
     kinds = found.groupBy("anchor", "window").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "n")).alias("first"))
     kinds = stored(kinds, "window-kinds")
@@ -182,7 +183,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
         whole = whole.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at")))
     whole = whole.select("doc_id", F.col("at").cast("long").alias("start"), (F.col("at") + F.col("n") + length - 1).cast("long").alias("end"))
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-anchors")
     open_ = kinds.join(mixed, "anchor").select("anchor", "copies", "kinds", "first.*")
     text = stored(texts_of(docs, open_, length).join(mixed, "anchor"), "mixed-windows")
 
