@@ -2,8 +2,7 @@
 
 A vendor export has one row per trading day with columns such as `Date`,
 `Open`, `High`, `Low`, `Close`, `Adj Close` and `Volume`, and sometimes a
-ticker column. `scan_prices` reads such files lazily (Parquet or CSV, with an
-explicit schema for CSV), and `normalize_bars` turns them into the typed
+ticker column. `scan_prices` reads such files lazily (Parquet or CSV), and `normalize_bars` turns them into the typed
 `daily_bars` layout that every other job consumes.
 """
 
@@ -13,7 +12,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from volscope.functions.numbers import nan_to_null
 from volscope.functions.symbols import clean_symbol
@@ -32,25 +30,16 @@ VENDOR_COLUMNS = {
 }
 
 
-def scan_prices(
-    spark: SparkSession,
-    path: str,
-    format: str = "parquet",
-    columns: Mapping[str, str] | None = None,
-) -> DataFrame:
+def scan_prices(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Read stored price histories.
 
-    Parquet carries its own types. CSV is read as text with a header and an
-    explicit all-string schema built from `columns` (vendor name -> our name),
-    so that `normalize_bars` does the typing with `try_cast` and a malformed
-    cell becomes NULL instead of failing the scan.
+    Parquet carries its own types. Columns of a CSV file are text and named by
+    its header line, so their order doesn't matter; `normalize_bars` does the
+    typing, and a malformed cell becomes NULL instead of failing the scan.
+    Files read in one call must share one header.
     """
-    if format == "parquet":
-        return spark.read.parquet(path)
     if format == "csv":
-        names = list((columns or VENDOR_COLUMNS).keys())
-        schema = StructType([StructField(n, StringType(), True) for n in names])
-        return spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
+        return spark.read.csv(path, header=True)
     return spark.read.format(format).load(path)
 
 

@@ -14,10 +14,11 @@ def write_results(
     df: DataFrame,
     path: str,
     format: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write a result table. CSV gets a header row; Parquet keeps types."""
+    """Write a result table. CSV gets a header row; Parquet keeps types. Earlier
+    results at `path` are left alone unless `mode` says otherwise."""
     writer = df.write.mode(mode).format(format)
     if format == "csv":
         writer = writer.option("header", True)
