@@ -31,11 +31,22 @@ class Rule:
     least: int = 0
 
 
+#: What follows the header of a private key: anything up to its END line or, if
+#: that is missing, encryption headers, long words and whole lines of base64
+#: (also with quotes or written-out line breaks). Possessive, so that a long
+#: text can't exhaust the stack.
+KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:[\s>]*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+    r"(?:[\s\"'>\\]*+[A-Za-z0-9+/=]{20,}+"
+    r"|[\x20\t\"']*+(?:[\r\n]|\\++[rn])[\s\"'>\\]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\"'\\]|--|$)))*+)"
+)
+
 RULES = [
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + KEY_BODY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
