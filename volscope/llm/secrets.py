@@ -50,7 +50,7 @@ RULES = [
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z]{2,12}://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    Rule("url_login", r"(?<![a-z0-9+.-])[a-z0-9+.-]++://[^\s/:@]*+:[^\s/:@]++@"),
 ]
 
 #: A query is None (anything can match), a trigram, or ("and" | "or", queries).
