@@ -76,9 +76,11 @@ def separate(sets: list[np.ndarray], values: list[np.ndarray], good: np.ndarray)
 
 
 def fit(labelled: DataFrame) -> Model:
-    """Learn from `labelled` (text, good). Rows without a label are ignored, a
-    null text is empty. With one class alone every score leans its way."""
-    labelled = labelled.where("good is not null").select("text", "good")
+    """Learn from `labelled` (doc_id, text, good). Rows without a label are
+    ignored, a null text is empty. With one class alone every score leans its
+    way. doc_id only serves to draw the sample, so that copies of a text are in
+    it as often as among all rows."""
+    labelled = labelled.where("good is not null").select("doc_id", "text", "good")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BITS), np.int64)
@@ -95,7 +97,7 @@ def fit(labelled: DataFrame) -> Model:
     shares /= shares.sum(1, keepdims=True)
     ratio = np.log(shares[1] / shares[0]).astype(np.float32)
 
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     sample = labelled.where(part < FITTED / max(labelled.count(), 1))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
