@@ -21,14 +21,19 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 CODES = np.random.default_rng(20).integers(1, 2**64, 256, np.uint64)
 LOWER_CODES = CODES.copy()
 LOWER_CODES[65:91] = CODES[97:123]
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: So much of a longer text is worked on at once where its parts can be added up.
+PIECE_BYTES = 1 << 20
+INVERSE = pow(BASE, -1, 1 << 64)
+STEP, STEP_BACK = np.array([[pow(b, PIECE_BYTES, 1 << 64)] for b in (BASE, INVERSE)], np.uint64)
 
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds at most `limit` bytes of text, or one
-    row; memory then follows neither the batch size nor the longest text."""
+    row. Memory then doesn't follow the size of a batch, but a text that is longer
+    than `limit` comes whole."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -76,12 +81,23 @@ def powers(n: int, base: int = BASE) -> np.ndarray:
 def span_hashes(
     data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = CODES
 ) -> np.ndarray:
-    """A hash of the bytes in each [start, end), from prefix sums of a
-    polynomial, so the cost doesn't depend on how the spans overlap."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * powers(len(data)), out=total[1:])
-    inverse = powers(len(data) + 1, pow(BASE, -1, 1 << 64))
-    return mix((total[end] - total[start]) * inverse[start])
+    """A hash of the bytes in each [start, end), from running sums of a
+    polynomial, so the cost doesn't depend on how the spans overlap. Both
+    `start` and `end` must ascend: the sums are kept for a piece at a time."""
+    total, scale = np.zeros((2, len(start)), np.uint64)
+    before, unit, back = np.array([[0], [1], [1]], np.uint64)
+    for at in range(0, len(data) + 1, PIECE_BYTES):
+        piece = data[at : at + PIECE_BYTES]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(codes[piece] * powers(len(piece)), out=sums[1:])
+        sums = sums * unit + before
+        i, j = np.searchsorted(end, [at, at + PIECE_BYTES])
+        total[i:j] += sums[end[i:j] - at]
+        i, j = np.searchsorted(start, [at, at + PIECE_BYTES])
+        total[i:j] -= sums[start[i:j] - at]
+        scale[i:j] = powers(PIECE_BYTES, INVERSE)[start[i:j] - at] * back
+        before, unit, back = sums[-1:], unit * STEP, back * STEP_BACK
+    return mix(total * scale)
 
 
 def runs(solid: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,27 +137,29 @@ def row_numbers(rows: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(rows) - 1), np.diff(rows))
 
 
-def byte_grams(data: np.ndarray, rows: np.ndarray, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_grams(data: np.ndarray, rows: np.ndarray, n: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A bucket of 2 ** bits for every `n` bytes within a row, and the row of
-    each. Directly repeated words, which leave no trace in single n-grams, add
-    one to bucket 0 each, which stands for them alone."""
+    each, a piece of the data at a time. Directly repeated words, which leave no
+    trace in single n-grams, add one to bucket 0 each, which stands for them alone."""
     start, end, before = words(data, rows)
     h = span_hashes(data, start, end)
     owner = row_numbers(before)
     twice = owner[1:][(h[1:] == h[:-1]) & (owner[1:] == owner[:-1])]
-    if len(data) < n:
-        return np.zeros(len(twice), np.int64), twice
-    key = np.zeros(len(data) - n + 1, np.uint64)
-    for j in range(n):
-        key = (key << np.uint64(8)) | data[j : len(data) - n + 1 + j]
-    row = row_numbers(rows)
-    whole = row[: len(key)] == row[n - 1 :]
-    bucket = (mix(key[whole]) >> np.uint64(64 - bits)).astype(np.int64)
-    return np.concatenate([np.maximum(bucket, 1), twice * 0]), np.concatenate([row[: len(key)][whole], twice])
+    yield np.zeros(len(twice), np.int64), twice
+    for at in range(0, len(data) - n + 1, PIECE_BYTES):
+        piece = data[at : at + PIECE_BYTES + n - 1]
+        key = np.zeros(len(piece) - n + 1, np.uint64)
+        for j in range(n):
+            key = (key << np.uint64(8)) | piece[j : len(key) + j]
+        row = row_numbers(np.clip(rows - at, 0, len(piece)))
+        whole = row[: len(key)] == row[n - 1 :]
+        bucket = (mix(key[whole]) >> np.uint64(64 - bits)).astype(np.int64)
+        yield np.maximum(bucket, 1), row[: len(key)][whole]
 
 
 def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The sum of `values` in each row."""
-    total = np.zeros(len(values) + 1, np.int64)
-    np.cumsum(values, out=total[1:])
-    return total[rows[1:]] - total[rows[:-1]]
+    total, full = np.zeros(len(rows) - 1, np.int64), rows[:-1] < rows[1:]
+    if full.any():
+        total[full] = np.add.reduceat(values, rows[:-1][full], dtype=np.int64)
+    return total
