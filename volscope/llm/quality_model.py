@@ -32,11 +32,9 @@ STEEPNESS = 4.0
 def gram_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of n-grams of each text, and where each text starts."""
     small = np.uint32 if len(column) < 1 << (32 - BITS) else np.int64  # sorts faster
-    seen = np.zeros(0, small)
-    for bucket, row in A.byte_grams(*A.text_bytes(column), GRAM, BITS):
-        keys = np.unique((row << BITS | bucket).astype(small))
-        seen = np.union1d(seen, keys) if len(seen) else keys
-    seen = seen.astype(np.int64)
+    pieces = A.byte_grams(*A.text_bytes(column), GRAM, BITS)
+    keys = np.sort(np.concatenate([(row << BITS | bucket).astype(small) for bucket, row in pieces]))
+    seen = keys[np.diff(keys, prepend=keys[:1] + 1) != 0].astype(np.int64)
     return seen & ((1 << BITS) - 1), np.searchsorted(seen, np.arange(len(column) + 1) << BITS)
 
 
