@@ -1,4 +1,4 @@
-"""Period verdicts (return blocks and a day lookup) against a brute-force
+"""Period verdicts (from summaries of blocks of days) against a brute-force
 computation that filters each symbol's bars to the period and recomputes the
 returns from scratch. The requests are made up for the test and cover
 periods before, inside, across and after the data, empty and inverted
@@ -11,7 +11,9 @@ import math
 import random
 import statistics
 
-from volscope.operators.requests import normalize_requests, pair_period_frame
+from volscope.operators.bars import clean_bars, normalized_deliveries
+from volscope.operators.periods import return_blocks
+from volscope.operators.requests import normalize_requests, outdated_verdicts, pair_period_frame, verdicts_as_requested
 from volscope.operators.returns import daily_returns
 from volscope.schemas import COMPARE_REQUESTS, DAILY_BARS
 
@@ -67,7 +69,7 @@ def test_period_verdicts_match_brute_force(spark):
                 rows.append((rid, dt.datetime(2021, 7, 1), 1, a, b, s, e))
                 rid += 1
     req = spark.createDataFrame(rows, COMPARE_REQUESTS)
-    out = pair_period_frame(normalize_requests(req), daily_returns(bars)).collect()
+    out = pair_period_frame(normalize_requests(req), return_blocks(daily_returns(bars))).collect()
     assert len(out) == len(rows)
     for r in out:
         _, _, _, a, b, s, e = rows[r.request_id]
@@ -96,7 +98,7 @@ def test_quiet_stretches_tie_and_outside_prices_do_not_matter(spark):
         prices["TINY"] = 0.000001 if i == 60 else 50 + rnd.gauss(0, 1)
         for sym, px in prices.items():
             rows.append((sym, day + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, px, 1, loaded))
-    returns = daily_returns(spark.createDataFrame(rows, DAILY_BARS))
+    returns = return_blocks(daily_returns(spark.createDataFrame(rows, DAILY_BARS)))
     ask = [(n, loaded, 1, a, b, day + dt.timedelta(days=s), day + dt.timedelta(days=e))
            for n, (a, b, s, e) in enumerate([("CALM", "WILD", 100 + k, 200 - k) for k in range(40)] + [("TINY", "CALM", 100, 260)])]
     out = {r.request_id: r for r in pair_period_frame(normalize_requests(spark.createDataFrame(ask, COMPARE_REQUESTS)), returns).collect()}
@@ -105,3 +107,60 @@ def test_quiet_stretches_tie_and_outside_prices_do_not_matter(spark):
     tiny = [r[6] for r in rows if r[0] == "TINY"][100:260]
     want = statistics.stdev((b - a) / a for a, b in zip(tiny, tiny[1:]))
     assert math.isclose(out[40].stddev_a, want, rel_tol=1e-12)
+
+
+def test_equal_moving_prices_tie_in_every_period(spark):
+    """Made-up prices: one symbol is listed 37 days after the other and is
+    delisted earlier, and both have the same prices in between."""
+    day, loaded = dt.date(2020, 1, 1), dt.datetime(2021, 1, 1)
+    rnd, rows = random.Random(2), []
+    for i in range(420):
+        px = rnd.uniform(20, 30)
+        rows += [(s, day + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, px, 1, loaded)
+                 for s, first, last in (("OLD", 0, 420), ("NEW", 37, 400)) if first <= i < last and i % 7 < 5]
+    blocks = return_blocks(daily_returns(spark.createDataFrame(rows, DAILY_BARS).repartition(5)))
+    periods = [sorted(rnd.sample(range(37, 400), 2)) for _ in range(80)]
+    ask = [(n, loaded, 1, "OLD", "NEW", day + dt.timedelta(days=a), day + dt.timedelta(days=b + 3)) for n, (a, b) in enumerate(periods) if b < 397]
+    requests = normalize_requests(spark.createDataFrame(ask, COMPARE_REQUESTS))
+    outcomes = {r.outcome for r in pair_period_frame(requests, blocks).where("stddev_a is not null").collect()}
+    assert outcomes == {"tie"}
+
+
+def test_answers_from_what_was_known_then(spark):
+    """Made-up deliveries: bars come late, are corrected, and whole histories
+    are delivered anew. Every answer equals one from the clean bars as of then."""
+    rnd, day, rows = random.Random(8), dt.date(2020, 1, 1), []
+    for s in ("AAA", "BBB"):
+        for i in range(90):
+            at = dt.datetime(2020, 1, 2) + dt.timedelta(days=i + rnd.choice([0, 0, 0, 9]))
+            for k in range(rnd.choice([1, 1, 2])):
+                px = rnd.choice([None, 0.0]) if rnd.random() < 0.04 else rnd.uniform(20, 30)
+                rows.append((s, day + dt.timedelta(days=i), 1.0, 1.0, 1.0, 5.0 + k, px, 1, at + dt.timedelta(days=k * 20)))
+    rows += [(*r[:6], r[6] and r[6] * 1.5, 1, dt.datetime(2020, 5, 1)) for r in rows if r[0] == "AAA"]
+    raw = spark.createDataFrame(rows, DAILY_BARS).repartition(6)
+    moments = [dt.datetime(2019, 1, 1), dt.datetime(2020, 1, 2), dt.datetime(2020, 2, 10, 7), dt.datetime(2020, 3, 1), dt.datetime(2020, 6, 1)]
+    spans = [(None, None), (day, dt.date(2020, 2, 1)), (dt.date(2020, 1, 14), dt.date(2020, 3, 20)), (dt.date(2020, 3, 1), day)]
+    ask = [(10 * m + p, at, 7, "aaa", s, a, b) for m, at in enumerate(moments) for p, (a, b) in enumerate(spans) for s in [("BBB", "AAA", None, "NO")[(m + p) % 4]]]
+    requests = spark.createDataFrame(ask + [(900 + r[0], *r[1:]) for r in ask], COMPARE_REQUESTS)
+    then = verdicts_as_requested(requests, normalized_deliveries(raw))
+    found = {r.request_id: r for r in then.collect()}
+    assert len(found) == 2 * len(ask)
+    for m, at in enumerate(moments):
+        blocks = return_blocks(daily_returns(clean_bars(raw, as_of=at)))
+        for r in pair_period_frame(normalize_requests(requests.where(f"request_id % 900 div 10 = {m}")), blocks).collect():
+            got = found[r.request_id]
+            assert got.outcome == r.outcome
+            for x, y in ((got.stddev_a, r.stddev_a), (got.stddev_b, r.stddev_b)):
+                assert x == y or math.isclose(x, y, rel_tol=1e-9)
+    now = pair_period_frame(normalize_requests(requests), return_blocks(daily_returns(clean_bars(raw))))
+    outdated = {r.request_id for r in outdated_verdicts(requests, then, now).collect()}
+    answers = {r.request_id: r for r in now.collect()}
+
+    def same(x, y):
+        return x == y or (x is not None and y is not None and abs(x - y) <= 1e-6 * x)
+
+    assert outdated == {
+        i for i, r in found.items()
+        if r.outcome != answers[i].outcome or not (same(r.stddev_a, answers[i].stddev_a) and same(r.stddev_b, answers[i].stddev_b))
+    }
+    assert outdated and not any(i % 900 // 10 == 4 for i in outdated)

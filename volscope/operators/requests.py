@@ -6,14 +6,8 @@ first bar in the period has no return. For whole-history returns r_j of bars
 ordered by date this means: the period's returns are exactly the r_j whose own
 bar and previous bar both lie inside the period.
 
-Scale design. Joining every request to every bar of its symbols costs
-requests x history rows and piles a popular symbol's requests into one join
-key. Instead a calendar lookup gives the number of a symbol's bars before any
-day, and the returns are summed up once in blocks of 1, 2, 4, 8, ... bars.
-A period is then the union of at most two blocks of each size, found by
-equi-joins. Blocks carry count, mean and squared deviations and are merged by
-adding, never by subtracting, so prices outside a period can't touch its
-result. Cost: one pass over the bars plus a few lookups per request side.
+How such statistics are found without going through all bars is described in
+`volscope.operators.periods`.
 """
 
 from __future__ import annotations
@@ -24,6 +18,7 @@ from pyspark.sql import functions as F
 from volscope.functions.symbols import clean_symbol
 from volscope.functions.timeutil import utc_date
 from volscope.operators.compare import with_verdict
+from volscope.operators.periods import period_profiles, profiles_as_known
 
 DEFAULT_START = "2001-01-01"
 REPEAT_WINDOW_SECONDS = 60
@@ -94,134 +89,10 @@ def request_sides(norm: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
-#: Blocks of up to 2 ** 15 bars: more than a century of trading days.
-LEVELS = 16
-
-
-def return_blocks(returns: DataFrame) -> DataFrame:
-    """Count, mean and summed squared deviations of the returns in each block:
-    (symbol, level, block, n, mean, m2). A block of level l has 2 ** l bars."""
-    row = F.col("row_num") - 1
-    levels = F.array(
-        *[F.struct(F.lit(k).alias("level"), F.shiftright(row, k).alias("block")) for k in range(LEVELS)]
-    )
-    r = F.col("daily_return")
-    return (
-        returns.where(r.isNotNull())
-        .select("symbol", "daily_return", F.inline(levels))
-        .groupBy("symbol", "level", "block")
-        .agg(F.count(r).alias("n"), F.avg(r).alias("mean"), (F.var_pop(r) * F.count(r)).alias("m2"))
-    )
-
-
-def blocks_between(start: Column, end: Column) -> Column:
-    """The blocks that together hold the rows from `start` to before `end`
-    (counted from 0), as an array of (level, block)."""
-    parts = []
-    for k in range(LEVELS):
-        a, b = F.shiftright(start + ((1 << k) - 1), k), F.shiftright(end, k)
-        parts.append(F.when((a < b) & (a % 2 == 1), F.struct(F.lit(k).alias("level"), a.alias("block"))))
-        parts.append(F.when((a < b) & (b % 2 == 1), F.struct(F.lit(k).alias("level"), (b - 1).alias("block"))))
-    return F.array_compact(F.array(*parts))
-
-
-def merged_moments(blocks: Column) -> Column:
-    """(n, mean, m2) of all values behind an array of such structs."""
-
-    def add(x: Column, y: Column) -> Column:
-        n, gap = x["n"] + y["n"], y["mean"] - x["mean"]
-        return F.struct(
-            n.alias("n"),
-            (x["mean"] + gap * y["n"] / n).alias("mean"),
-            (x["m2"] + y["m2"] + gap * gap * x["n"] * y["n"] / n).alias("m2"),
-        )
-
-    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
-    return F.aggregate(blocks, none, add)
-
-
-def day_lookup(returns: DataFrame) -> DataFrame:
-    """(symbol, day) -> bars before that day (k), for every day from the
-    symbol's first bar to the day after its last. Size: the calendar span of
-    each symbol's history."""
-    order = Window.partitionBy("symbol").orderBy("row_num")
-    nxt = returns.select("symbol", "bar_date", "row_num", F.lead("bar_date").over(order).alias("next_date"))
-    last_day = F.coalesce(F.col("next_date"), F.date_add("bar_date", 1))
-    first_day = F.when(F.col("row_num") == 1, F.col("bar_date")).otherwise(F.date_add("bar_date", 1))
-    days = nxt.select("symbol", "bar_date", "row_num", F.explode(F.sequence(first_day, last_day)).alias("day"))
-    k = F.when(F.col("day") == F.col("bar_date"), 0).otherwise(F.col("row_num"))
-    return days.select("symbol", "day", k.cast("int").alias("k"))
-
-
-def period_index(returns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The per-symbol span (first and last bar), the day lookup and the return
-    blocks, which together answer any period query. Build once and reuse
-    across batches."""
-    bounds = returns.groupBy("symbol").agg(
-        F.min("bar_date").alias("first_day"), F.max("bar_date").alias("last_day")
-    )
-    return bounds, day_lookup(returns), return_blocks(returns)
-
-
-def period_profiles(
-    returns: DataFrame | None, sides: DataFrame, index=None
-) -> DataFrame:
-    """Count, mean and sample deviation of each side's returns inside its
-    period [start_eff, end_eff). `sides` has (request_id, side, symbol,
-    start_eff, end_eff, ...); unknown or NULL symbols give n_returns 0 and
-    NULL statistics.
-
-    Sides that ask for the same symbol and period are computed once. Each
-    becomes two probes (its clamped start and end day) of the day lookup, which
-    give the range of bars, and then the blocks of that range.
-    """
-    bounds, lookup, blocks = period_index(returns) if index is None else index
-    keys = ["symbol", "start_eff", "end_eff"]
-    s = sides.select(*keys).distinct().join(bounds, "symbol")
-
-    def clamp(c: str) -> Column:
-        lo, hi = F.col("first_day"), F.date_add("last_day", 1)
-        return F.least(F.greatest(F.col(c), lo), hi)
-
-    probes = s.select(
-        *keys,
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("end"), clamp("start_eff").alias("day")),
-                F.struct(F.lit(1).alias("end"), clamp("end_eff").alias("day")),
-            )
-        ),
-    )
-    rows = probes.join(lookup, ["symbol", "day"]).groupBy(*keys).agg(
-        F.max(F.when(F.col("end") == 0, F.col("k"))).alias("start"),
-        F.max(F.when(F.col("end") == 1, F.col("k"))).alias("stop"),
-    )
-    # The first bar of a period has no return there.
-    parts = rows.select(*keys, F.inline(blocks_between(F.col("start") + 1, F.col("stop"))))
-    moments = (
-        parts.join(blocks, ["symbol", "level", "block"])
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct("level", "block", "n", "mean", "m2"))).alias("b"))
-        .select(*keys, merged_moments(F.col("b")).alias("m"))
-    )
-    n = F.coalesce(F.col("m.n"), F.lit(0).cast("long"))
-    var = F.when(n > 1, F.col("m.m2") / (n - 1))
-    return sides.join(moments, keys, "left").select(
-        *sides.columns,
-        n.alias("n_returns"),
-        F.when(n > 0, F.col("m.mean")).alias("mean_return"),
-        var.alias("var_return"),
-        F.sqrt(var).alias("stddev_return"),
-    )
-
-
-def side_profiles(norm: DataFrame, returns: DataFrame | None, index=None) -> DataFrame:
+def side_profiles(norm: DataFrame, blocks: DataFrame) -> DataFrame:
     """Period profile of both sides of every request: request_id, side,
     symbol, n_returns, mean_return, var_return, stddev_return."""
-    return period_profiles(returns, request_sides(norm), index).select(
-        "request_id", "side", "symbol", "n_returns", "mean_return", "var_return",
-        "stddev_return",
-    )
+    return period_profiles(request_sides(norm), blocks).drop("start_eff", "end_eff")
 
 
 def verdict_frame(norm: DataFrame, sides: DataFrame) -> DataFrame:
@@ -240,9 +111,10 @@ def verdict_frame(norm: DataFrame, sides: DataFrame) -> DataFrame:
     return with_verdict(base.join(wide, "request_id", "left"))
 
 
-def pair_period_frame(norm: DataFrame, returns: DataFrame | None, index=None) -> DataFrame:
-    """`verdict_frame` over the period profiles of `norm`'s requests."""
-    return verdict_frame(norm, side_profiles(norm, returns, index))
+def pair_period_frame(norm: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`verdict_frame` over the period profiles of `norm`'s requests, from
+    `return_blocks` of the bars."""
+    return verdict_frame(norm, side_profiles(norm, blocks))
 
 
 VERDICT_COLUMNS = [
@@ -256,64 +128,33 @@ VERDICT_COLUMNS = [
 ]
 
 
-def bar_versions(deliveries: DataFrame) -> DataFrame:
-    """Each bar's successive versions with their validity interval.
-
-    Deliveries sharing a loaded_at collapse to the greatest (close,
-    adj_close); each remaining delivery is the bar's value from its loaded_at
-    until the next delivery of the same bar (valid_to NULL: still current).
-    The window sorts one bar's deliveries, a handful of rows.
-    """
-    v = deliveries.groupBy("symbol", "bar_date", "loaded_at").agg(
-        F.max(F.struct("close", "adj_close")).alias("w")
-    )
-    w = Window.partitionBy("symbol", "bar_date").orderBy("loaded_at")
-    return v.select(
-        "symbol",
-        "bar_date",
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w).alias("valid_to"),
-        F.col("w.adj_close").alias("adj_close"),
-    )
-
-
 def verdicts_as_requested(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Verdicts reproduced from only the deliveries known when each request
-    was made.
+    was made. `deliveries` are normalized raw rows (see
+    `bars.normalized_deliveries`)."""
+    norm = normalize_requests(requests)
+    sides = profiles_as_known(request_sides(norm, extra=["requested_at"]), deliveries)
+    return verdict_frame(norm, sides).select(*VERDICT_COLUMNS)
 
-    Every request sees its own version of the bar table, so each distinct
-    (request, symbol) is matched to the one version of every bar in its
-    period that was current at the request time (an interval join on the
-    bar versions), then returns and deviation follow per request and symbol.
-    `deliveries` are normalized raw rows (see `bars.normalized_deliveries`).
-    """
-    from volscope.functions.numbers import safe_ratio
 
-    norm = normalize_requests(requests)
-    sides = (
-        request_sides(norm, extra=["requested_at"])
-        .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
-        .select("request_id", "symbol", "start_eff", "end_eff", "requested_at")
-        .distinct()
-    )
-    versions = bar_versions(deliveries)
-    t = F.col("requested_at")
-    j = sides.join(versions, "symbol").where(
-        (F.col("bar_date") >= F.col("start_eff"))
-        & (F.col("bar_date") < F.col("end_eff"))
-        & (F.col("valid_from") <= t)
-        & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+def outdated_verdicts(
+    requests: DataFrame, then: DataFrame, now: DataFrame, tolerance: float = 1e-6
+) -> DataFrame:
+    """Requests whose answer changed between two verdict tables: another
+    outcome, or a deviation that exists in one only or moved by more than
+    `tolerance` times its value then. Both answers stand side by side."""
+    shown = ["outcome", "stddev_a", "stddev_b"]
+    sides = [t.select("request_id", *(F.col(c).alias(f"{c}_{name}") for c in shown)) for name, t in (("then", then), ("now", now))]
+
+    def moved(c: str) -> Column:
+        a, b = F.col(f"{c}_then"), F.col(f"{c}_now")
+        return (a.isNull() != b.isNull()) | F.coalesce(F.abs(b - a) > tolerance * F.abs(a), F.lit(False))
+
+    changed = (F.col("outcome_then") != F.col("outcome_now")) | moved("stddev_a") | moved("stddev_b")
+    both = sides[0].join(sides[1], "request_id").where(changed)
+    return requests.select("request_id", "user_id").join(both, "request_id").select(
+        "request_id", "user_id", *(f"{c}_{name}" for c in shown for name in ("then", "now"))
     )
-    w = Window.partitionBy("request_id", "symbol").orderBy("bar_date")
-    px = F.col("adj_close")
-    prev = F.lag(px).over(w)
-    rets = j.select("request_id", "symbol", safe_ratio(px - prev, prev).alias("daily_return"))
-    sd = rets.groupBy("request_id", "symbol").agg(F.stddev_samp("daily_return").alias("sd"))
-    a = sd.select("request_id", F.col("symbol").alias("symbol_a"), F.col("sd").alias("stddev_a"))
-    b = sd.select("request_id", F.col("symbol").alias("symbol_b"), F.col("sd").alias("stddev_b"))
-    out = norm.select("request_id", "symbol_a", "symbol_b")
-    out = out.join(a, ["request_id", "symbol_a"], "left").join(b, ["request_id", "symbol_b"], "left")
-    return with_verdict(out).select(*VERDICT_COLUMNS)
 
 
 def aligned_verdicts(requests: DataFrame, bars: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from volscope.operators import requests as Q
 from volscope.operators import risk as K
 from volscope.operators import ticks as T
 from volscope.operators import watchlists as W
+from volscope.operators.periods import return_blocks
 from volscope.operators.returns import daily_returns as returns_of
 from volscope.sources.tables import read_table
 
@@ -240,13 +241,12 @@ def preferred_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_pair_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Console-rule verdict of every request over its requested period."""
-    norm = normalized_requests(spark, base_dir)
-    return Q.pair_period_frame(norm, returns(spark, base_dir)).select(*Q.VERDICT_COLUMNS)
+    return _period_frame(spark, base_dir).select(*Q.VERDICT_COLUMNS)
 
 
 def _period_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     norm = normalized_requests(spark, base_dir)
-    return Q.pair_period_frame(norm, returns(spark, base_dir))
+    return Q.pair_period_frame(norm, return_blocks(returns(spark, base_dir)))
 
 
 def pair_verdict_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,6 +280,15 @@ def pair_verdict_as_requested(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def outdated_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that bars delivered since would answer differently."""
+    return Q.outdated_verdicts(
+        read_table(spark, base_dir, "compare_requests"),
+        pair_verdict_as_requested(spark, base_dir),
+        compare_pair_volatility(spark, base_dir),
+    )
+
+
 def aligned_pair_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdicts over the dates on which both symbols have a bar."""
     return Q.aligned_verdicts(read_table(spark, base_dir, "compare_requests"), clean(spark, base_dir))
@@ -315,7 +324,7 @@ def two_symbol_frame(spark, base_dir, first, second, start=DEFAULT_START, end=No
     )
     wanted = [s for s in {str(first).strip().upper(), str(second).strip().upper()}]
     r = returns_of(BR.select_symbols(clean(spark, base_dir), wanted))
-    sides = Q.side_profiles(req, r)
+    sides = Q.side_profiles(req, return_blocks(r))
     return req, sides, Q.verdict_frame(req, sides)
 
 

@@ -1,8 +1,7 @@
 """Answer comparison requests continuously as they arrive.
 
-The clean bars are a table. At every start the stream builds the period index
-of their returns (per-symbol span, day lookup and return blocks, see
-`volscope.operators.requests`) in a new folder under its root. So a restart
+The clean bars are a table. At every start the stream summarizes their returns
+in blocks of days (see `volscope.operators.periods`) in a new folder under its root. So a restart
 answers from the bars as they are then, and never from an index whose writing
 was cut short. Every micro-batch of requests is then answered by lookups into that
 index. A micro-batch writes its verdicts to its own log folder, so a replayed
@@ -15,7 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volscope.operators.requests import VERDICT_COLUMNS, normalize_requests, pair_period_frame, period_index
+from volscope.operators.requests import VERDICT_COLUMNS, normalize_requests, pair_period_frame
+from volscope.operators.periods import return_blocks
 from volscope.operators.returns import daily_returns
 from volscope.schemas import COMPARE_REQUESTS, VERDICTS
 from volscope.streaming.logs import BatchLog
@@ -27,13 +27,11 @@ class RequestStreamState:
         self.root = root.rstrip("/")
         self.verdicts = BatchLog(spark, f"{self.root}/verdicts", VERDICTS)
 
-    def index(self, bars: DataFrame) -> list[DataFrame]:
-        """Write the period index of `bars` and read it back."""
-        folder, out = f"{self.root}/index/{uuid.uuid4().hex}", []
-        for name, part in zip(("bounds", "lookup", "blocks"), period_index(daily_returns(bars))):
-            part.write.parquet(f"{folder}/{name}")
-            out.append(self.spark.read.schema(part.schema).parquet(f"{folder}/{name}"))
-        return out
+    def index(self, bars: DataFrame) -> DataFrame:
+        """Write the return blocks of `bars` and read them back."""
+        blocks, folder = return_blocks(daily_returns(bars)), f"{self.root}/index/{uuid.uuid4().hex}"
+        blocks.write.parquet(folder)
+        return self.spark.read.schema(blocks.schema).parquet(folder)
 
     def current_verdicts(self) -> DataFrame:
         return self.verdicts.latest_by_key(["request_id"])
@@ -58,7 +56,7 @@ def start_request_stream(
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         norm = normalize_requests(df)
-        out = pair_period_frame(norm, None, index).select(*VERDICT_COLUMNS)
+        out = pair_period_frame(norm, index).select(*VERDICT_COLUMNS)
         state.verdicts.write(out, batch_id)
 
     writer = src.writeStream.foreachBatch(on_batch).option(
