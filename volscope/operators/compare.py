@@ -84,6 +84,36 @@ def least_volatile(profile: DataFrame, members: DataFrame | None = None) -> Data
     return m.join(low, ["list_id", "stddev_return"], "left_semi").select("list_id", *cols)
 
 
+def with_ranges(rows: DataFrame, value: str, partitions: int = 64) -> DataFrame:
+    """`rows` with _pid, the range that `value` falls in; ranges are cut at
+    approximate quantiles and ascend."""
+    cuts = rows.approxQuantile(value, [i / partitions for i in range(1, partitions)], 0.001)
+    above = [F.when(F.col(value) > c, 1).otherwise(0) for c in sorted(set(cuts))]
+    return rows.withColumn("_pid", sum(above, F.lit(0)))
+
+
+def efficient_symbols(profile: DataFrame) -> DataFrame:
+    """Symbols that no other one beats: none has at least their mean return and
+    at most their deviation, and is better in one of the two. Symbols equal in
+    both stand or fall together.
+
+    Going up in deviation, a symbol stays if its mean is above all before it.
+    Only the best mean of each deviation matters, the running maximum is taken
+    within ranges of the deviation, and each range starts from the best mean of
+    those below it. So no symbols are compared in pairs or sorted in one task.
+    """
+    sd, mean = F.col("stddev_return"), F.col("mean_return")
+    p = profile.where(sd.isNotNull() & mean.isNotNull()).select("symbol", "mean_return", "stddev_return")
+    best = with_ranges(p.groupBy("stddev_return").agg(F.max("mean_return").alias("mean_return")), "stddev_return")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    start = best.groupBy("_pid").agg(F.max("mean_return").alias("top")).select("_pid", F.max("top").over(earlier).alias("start"))
+    within = Window.partitionBy("_pid").orderBy("stddev_return").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.col("start"), F.max("mean_return").over(within))
+    front = best.join(F.broadcast(start), "_pid").withColumn("before", before)
+    front = front.where(F.col("before").isNull() | (mean > F.col("before"))).select("stddev_return", "mean_return")
+    return p.join(front, ["stddev_return", "mean_return"], "left_semi").select("symbol", "mean_return", "stddev_return")
+
+
 def running_rank(counts: DataFrame, value: str, count: str, partitions: int = 64) -> DataFrame:
     """1 + the total `count` of rows with a strictly lower `value`, for each
     distinct value, plus the grand total `n`.
@@ -94,9 +124,7 @@ def running_rank(counts: DataFrame, value: str, count: str, partitions: int = 64
     every use of a range agrees on what is in it. No step sorts all values in
     one task.
     """
-    cuts = counts.approxQuantile(value, [i / partitions for i in range(1, partitions)], 0.001)
-    above = [F.when(F.col(value) > c, 1).otherwise(0) for c in sorted(set(cuts))]
-    parted = counts.withColumn("_pid", sum(above, F.lit(0)))
+    parted = with_ranges(counts, value, partitions)
     totals = parted.groupBy("_pid").agg(F.sum(count).alias("_tot"))
     # One row per partition: ordering the partition totals is bounded.
     offsets = totals.select(

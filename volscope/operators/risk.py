@@ -114,6 +114,33 @@ def period_total_return(bars: DataFrame) -> DataFrame:
     )
 
 
+def max_drawdown(bars: DataFrame) -> DataFrame:
+    """Each symbol's greatest fall from one usable (positive, non-NULL) adjusted
+    close to a later one: max_drawdown (0 without any), peak_date, trough_date
+    and recovered_on, the first later day at the peak's price or above. Of equal
+    falls the earliest trough counts, then the earliest peak."""
+    px, day = F.col("adj_close"), F.col("bar_date")
+    usable = bars.where(px > 0).select("symbol", "bar_date", "adj_close")
+    earlier = by_symbol().rowsBetween(Window.unboundedPreceding, -1)
+    top = F.max(F.struct("adj_close", (-F.unix_date(day)).alias("back"))).over(earlier)
+    falls = usable.withColumn("top", top).withColumn("fall", 1 - px / F.col("top.adj_close"))
+    # The greatest fall, and among equal ones the greatest (that is, earliest) days counted back.
+    order = F.struct("fall", (-F.unix_date(day)).alias("back"), F.col("top.back").alias("peak_back"), F.col("top.adj_close").alias("peak"))
+    worst = falls.groupBy("symbol").agg(F.max(F.when(F.col("fall") > 0, order)).alias("w"))
+
+    def date(back: str):
+        return F.date_from_unix_date(-F.col(back))
+
+    worst = worst.select(
+        "symbol", F.coalesce("w.fall", F.lit(0.0)).alias("max_drawdown"),
+        date("w.peak_back").alias("peak_date"), date("w.back").alias("trough_date"), F.col("w.peak").alias("peak"),
+    )
+    good = (day > F.col("trough_date")) & (px >= F.col("peak"))
+    return usable.join(worst, "symbol").groupBy("symbol", "max_drawdown", "peak_date", "trough_date").agg(
+        F.min(F.when(good, day)).alias("recovered_on")
+    )
+
+
 def return_quantiles(
     returns: DataFrame, probs=(0.05, 0.5, 0.95), accuracy: int = 10_000
 ) -> DataFrame:
@@ -153,6 +180,7 @@ __all__ = [
     "ewma_volatility",
     "return_histogram",
     "period_total_return",
+    "max_drawdown",
     "return_quantiles",
     "volatility_percentiles",
 ]

@@ -17,6 +17,7 @@ from volscope.functions.timeutil import utc_today
 from volscope.operators import bands as B
 from volscope.operators import bars as BR
 from volscope.operators import compare as C
+from volscope.operators import regimes as G
 from volscope.operators import report as R
 from volscope.operators import requests as Q
 from volscope.operators import risk as K
@@ -181,6 +182,26 @@ def universe_least_volatile(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.least_volatile(profile(spark, base_dir))
 
 
+def efficient_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbols that no other one beats on both mean return and deviation."""
+    return C.efficient_symbols(profile(spark, base_dir))
+
+
+def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's worst fall from a high to a later low, and its recovery."""
+    return K.max_drawdown(clean(spark, base_dir))
+
+
+def volatility_regime_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each symbol moves between volatility regimes by the quarter."""
+    return G.regime_transitions(G.quarter_regimes(returns(spark, base_dir)))
+
+
+def preference_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the less volatile stock of a pair stays so in the next year."""
+    return G.preference_backtest(whole_history_pairs(spark, base_dir), yearly_risk_profile(spark, base_dir))
+
+
 # --- bands and text ---------------------------------------------------------------
 
 
@@ -337,6 +358,12 @@ def watchlist_least_volatile(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.least_volatile(profile(spark, base_dir), m)
 
 
+def watchlist_basket_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volatility of each list held in equal parts, beside its calmest member."""
+    entries, r = read_table(spark, base_dir, "watchlist_entries"), returns(spark, base_dir)
+    return W.basket_volatility(entries, r, K.risk_profile(r))
+
+
 def clean_watchlists(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per list and distinct cleaned ticker."""
     return W.clean_watchlists(

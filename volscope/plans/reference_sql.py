@@ -448,6 +448,74 @@ low AS (SELECT list_id, min(stddev_return) AS lo FROM m GROUP BY list_id)
 SELECT m.list_id, m.symbol, m.n_returns, m.mean_return, m.stddev_return
 FROM m JOIN low ON low.list_id = m.list_id AND m.stddev_return = low.lo"""
 
+EFFICIENT_SYMBOLS = f"""WITH {PROFILE},
+p AS (SELECT symbol, mean_return, stddev_return FROM profile WHERE mean_return IS NOT NULL AND stddev_return IS NOT NULL)
+SELECT * FROM p WHERE NOT EXISTS (
+  SELECT 1 FROM p q WHERE q.mean_return >= p.mean_return AND q.stddev_return <= p.stddev_return
+    AND (q.mean_return > p.mean_return OR q.stddev_return < p.stddev_return))"""
+
+MAX_DRAWDOWN = f"""WITH {CLEAN},
+u AS (SELECT symbol, bar_date, adj_close AS px FROM clean WHERE adj_close > 0),
+highs AS (
+  SELECT *, max(px) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM u
+),
+worst AS (
+  SELECT symbol, bar_date AS trough_date, high, 1 - px / high AS fall,
+         row_number() OVER (PARTITION BY symbol ORDER BY 1 - px / high DESC, bar_date) AS rn
+  FROM highs WHERE px < high
+),
+w AS (
+  SELECT *, (SELECT min(u.bar_date) FROM u WHERE u.symbol = worst.symbol AND u.px = worst.high) AS peak_date
+  FROM worst WHERE rn = 1
+)
+SELECT s.symbol, coalesce(w.fall, 0) AS max_drawdown, w.peak_date, w.trough_date,
+       (SELECT min(u.bar_date) FROM u WHERE u.symbol = s.symbol AND u.bar_date > w.trough_date AND u.px >= w.high) AS recovered_on
+FROM (SELECT DISTINCT symbol FROM u) s LEFT JOIN w ON w.symbol = s.symbol"""
+
+VOLATILITY_REGIME_TRANSITIONS = f"""WITH {RETURNS},
+q AS (
+  SELECT symbol, CAST(date_trunc('quarter', bar_date) AS DATE) AS start, stddev_samp(daily_return) AS sd
+  FROM rets GROUP BY ALL HAVING sd IS NOT NULL
+),
+ranked AS (SELECT *, rank() OVER (ORDER BY sd) - 1 AS b, count(*) OVER () AS n FROM q),
+reg AS (SELECT symbol, start, CASE WHEN 3 * b < n THEN 'low' WHEN 3 * b < 2 * n THEN 'medium' ELSE 'high' END AS regime FROM ranked),
+steps AS (
+  SELECT a.symbol, a.regime AS from_regime, z.regime AS to_regime, count(*) AS n_transitions
+  FROM reg a JOIN reg z ON z.symbol = a.symbol AND z.start = a.start + INTERVAL 3 MONTH GROUP BY ALL
+)
+SELECT *, n_transitions / sum(n_transitions) OVER (PARTITION BY symbol, from_regime) AS share FROM steps"""
+
+PREFERENCE_BACKTEST = f"""WITH {RETURNS},
+{REQUESTS},
+y AS (SELECT symbol, year(bar_date) AS year, stddev_samp(daily_return) AS sd FROM rets GROUP BY ALL),
+pairs AS (
+  SELECT DISTINCT least(symbol_a, symbol_b) AS a, greatest(symbol_a, symbol_b) AS b FROM req
+  WHERE symbol_a <> '' AND symbol_b <> '' AND symbol_a <> symbol_b
+),
+met AS (
+  SELECT a1.year, (a1.sd < b1.sd) = (a2.sd < b2.sd) AND a2.sd <> b2.sd AS kept
+  FROM pairs JOIN y a1 ON a1.symbol = a JOIN y b1 ON b1.symbol = b AND b1.year = a1.year
+  JOIN y a2 ON a2.symbol = a AND a2.year = a1.year + 1 JOIN y b2 ON b2.symbol = b AND b2.year = a1.year + 1
+  WHERE a1.sd <> b1.sd AND a2.sd IS NOT NULL AND b2.sd IS NOT NULL
+)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS n_pairs, count(*) FILTER (kept) AS n_kept, count(*) FILTER (kept) / count(*) AS hit_rate
+FROM met GROUP BY year"""
+
+WATCHLIST_BASKET_VOLATILITY = f"""WITH {PROFILE},
+{MEMBERS},
+days AS (
+  SELECT m.list_id, r.bar_date, avg(r.daily_return) AS r FROM members m JOIN rets r ON r.symbol = m.symbol
+  WHERE r.daily_return IS NOT NULL GROUP BY ALL
+),
+basket AS (SELECT list_id, count(*) AS n_days, avg(r) AS mean_return, stddev_samp(r) AS stddev_return FROM days GROUP BY list_id),
+each AS (
+  SELECT m.list_id, count(*) AS n_members, min(p.stddev_return) AS lowest_stddev
+  FROM members m JOIN profile p ON p.symbol = m.symbol WHERE p.n_returns > 0 GROUP BY m.list_id
+)
+SELECT l.list_id, coalesce(n_members, 0) AS n_members, coalesce(n_days, 0) AS n_days, mean_return, stddev_return, lowest_stddev
+FROM (SELECT DISTINCT list_id FROM watchlist_entries) l
+LEFT JOIN basket USING (list_id) LEFT JOIN each USING (list_id)"""
+
 CLEAN_WATCHLISTS = f"""WITH e AS (
   SELECT list_id, {_clean('symbol')} AS symbol, owner_id,
          regexp_replace(list_name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS list_name,
@@ -665,6 +733,16 @@ g AS (
 SELECT *, volume / sum(volume) OVER (PARTITION BY symbol, trade_date) AS share FROM g"""
 
 
+_MOVED = "(t.{c} IS NULL) <> (n.{c} IS NULL) OR abs(n.{c} - t.{c}) > 0.000001 * abs(t.{c})"
+
+OUTDATED_VERDICTS = f"""SELECT r.request_id, r.user_id, t.outcome AS outcome_then, n.outcome AS outcome_now,
+       t.stddev_a AS stddev_a_then, n.stddev_a AS stddev_a_now, t.stddev_b AS stddev_b_then, n.stddev_b AS stddev_b_now
+FROM compare_requests r
+JOIN ({PAIR_VERDICT_AS_REQUESTED}) t ON t.request_id = r.request_id
+JOIN ({COMPARE_PAIR_VOLATILITY}) n ON n.request_id = r.request_id
+WHERE t.outcome <> n.outcome OR {_MOVED.format(c='stddev_a')} OR {_MOVED.format(c='stddev_b')}"""
+
+
 def queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     names = [
@@ -696,6 +774,12 @@ def queries() -> dict[str, str]:
         "pair_chart_points",
         "request_validation",
         "pair_verdict_as_requested",
+        "outdated_verdicts",
+        "efficient_symbols",
+        "max_drawdown",
+        "volatility_regime_transitions",
+        "preference_backtest",
+        "watchlist_basket_volatility",
         "aligned_pair_volatility",
         "watchlist_least_volatile",
         "clean_watchlists",
