@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from frames import assert_same, data_dir, duck
 from volscope.plans import jobs, sql
 from volscope.plans.reference_sql import PROFILE
-from volscope.sources.prices import normalize_bars, scan_prices
+from volscope.sources.prices import load_symbol_files, normalize_bars, scan_prices
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -38,3 +40,17 @@ def test_results_are_replaced_as_a_whole(spark, sf0001, tmp_path):
     now = sql.current_results(spark, root)
     assert now != before
     assert_same(spark.read.parquet(f"{now}/profile").toPandas(), jobs.risk_profile(spark, sf0001).toPandas())
+
+
+def test_files_of_one_symbol_load_alike_in_any_layout(spark, tmp_path):
+    """Made-up price files with odd names, column orders and values."""
+    day = dt.date(2024, 1, 2)
+    (tmp_path / "BRK.B.csv").write_text("Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1.5,,1,2,0.1,7\n2024-01-03,,,,,,\n")
+    (tmp_path / "a%2Fb+c.csv").write_text('Volume,"Adj Close",Close,Date,Note,Ticker\n9,NaN,NaN,2024-01-02,"x,\ny",Other\n')
+    (tmp_path / "none.csv").write_text("Date,Open,High,Low,Close,Adj Close,Volume\n")
+    found = load_symbol_files(spark, str(tmp_path)).orderBy("symbol", "bar_date").collect()
+    assert found[0][:2] == ("A/B+C", day)
+    assert (found[0].close != found[0].close, found[0].adj_close, found[0].open, found[0].volume) == (True, None, None, 9)
+    assert tuple(found[1]) == ("BRK.B", day, 1.5, None, 1.0, 2.0, 0.1, 7)
+    assert tuple(found[2]) == ("BRK.B", dt.date(2024, 1, 3), None, None, None, None, None, None)
+    assert len(found) == 3

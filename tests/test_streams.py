@@ -6,14 +6,18 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from frames import assert_same, data_dir, duck
 from volscope.operators.bars import clean_bars
 from volscope.operators.watchlists import members
 from volscope.plans import jobs
+from volscope.plans.reference_sql import BAND_BREACHES
 from volscope.sources.sinks import scratch_root
 from volscope.sources.tables import read_table
 from volscope.streaming.bar_stream import BarStreamState, process_deliveries, start_bar_stream
+from volscope.streaming.feed_watch import daily_bands, start_band_breaches, start_late_report
 from volscope.streaming.request_stream import start_request_stream
 from volscope.streaming.tick_stream import start_tick_stream
 
@@ -94,3 +98,22 @@ def test_tick_stream_survives_restart(spark, sf0001):
     late = state.current_late().count()
     valid = jobs.dedup_ticks(spark, sf0001).where("price > 0 AND size > 0").count()
     assert on_time + late == valid
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feed_watch_counts_each_trade_once_across_restarts(spark, scale):
+    base, root = data_dir(scale), fresh(spark, "watch")
+    raw = read_table(spark, base, "trade_ticks")
+    bands = daily_bands(jobs.returns(spark, base), jobs.clean(spark, base))
+    for parts in ([0, 1], [2], [3]):
+        land(raw, "received_at", f"{root}/in", 4, parts)
+        for query, _ in (start_late_report(spark, f"{root}/in", f"{root}/late"), start_band_breaches(spark, f"{root}/in", f"{root}/bands", bands)):
+            query.awaitTermination()
+    # All messages once more, long after: nothing may change.
+    raw.coalesce(1).write.mode("append").parquet(f"{root}/in")
+    query, late = start_late_report(spark, f"{root}/in", f"{root}/late")
+    query.awaitTermination()
+    query, breaches = start_band_breaches(spark, f"{root}/in", f"{root}/bands", bands)
+    query.awaitTermination()
+    assert_same(late.current().toPandas(), jobs.late_tick_report(spark, base).toPandas())
+    assert_same(breaches.current().toPandas(), duck(base).execute(BAND_BREACHES).df())

@@ -696,6 +696,24 @@ SELECT trade_date, venue_code, count(*) AS n_ticks,
        count(CASE WHEN delay > 60 THEN 1 END) AS n_late, max(delay) AS max_delay_seconds
 FROM d GROUP BY trade_date, venue_code"""
 
+BAND_BREACHES = f"""WITH {TICKS},
+{RETURNS},
+days AS (SELECT DISTINCT symbol, {_utc_date('traded_at')} AS trade_date FROM valid),
+band AS (
+  SELECT d.symbol, d.trade_date, arg_max(c.close, r.bar_date) AS prev_close,
+         avg(r.daily_return) AS m, stddev_samp(r.daily_return) AS s
+  FROM days d JOIN rets r ON r.symbol = d.symbol AND r.bar_date < d.trade_date
+  JOIN clean c ON c.symbol = r.symbol AND c.bar_date = r.bar_date GROUP BY ALL
+),
+out AS (
+  SELECT v.symbol, b.trade_date, v.traded_at, v.tick_id, v.price, v.price / b.prev_close - 1 AS g
+  FROM valid v JOIN band b ON b.symbol = v.symbol AND b.trade_date = {_utc_date('v.traded_at')}
+  WHERE b.prev_close > 0 AND NOT isnan(b.prev_close) AND s IS NOT NULL AND abs(v.price / b.prev_close - 1 - m) > 3 * s
+)
+SELECT symbol, trade_date, min(traded_at) AS first_breach_at, arg_min(price, (traded_at, tick_id)) AS breach_price,
+       arg_min(g, (traded_at, tick_id)) AS breach_return, count(*) AS n_breaches
+FROM out GROUP BY symbol, trade_date"""
+
 INTRADAY_REALIZED_VOLATILITY = f"""WITH {TICKS},
 b AS (
   SELECT symbol, {_utc_date('traded_at')} AS trade_date,

@@ -3,14 +3,15 @@
 A vendor export has one row per trading day with columns such as `Date`,
 `Open`, `High`, `Low`, `Close`, `Adj Close` and `Volume`, and sometimes a
 ticker column. `scan_prices` reads such files lazily (Parquet or CSV), and `normalize_bars` turns them into the typed
-`daily_bars` layout that every other job consumes.
+`daily_bars` layout that every other job consumes. `load_symbol_files` does both
+for any number of files that hold one symbol each, whatever their columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volscope.functions.numbers import nan_to_null
@@ -43,6 +44,39 @@ def scan_prices(spark: SparkSession, path: str, format: str = "parquet") -> Data
     return spark.read.format(format).load(path)
 
 
+#: Columns of a text file that are read, more than any vendor delivers.
+CELLS = 32
+
+
+def load_symbol_files(spark: SparkSession, path: str, ticker: str = r"/([^/]+)\.csv[^/]*$") -> DataFrame:
+    """Bars (the columns of `daily_bars` but loaded_at) of all comma-separated
+    files below `path`, each with one symbol.
+
+    The first group of `ticker`, a pattern for a file's path, is its symbol;
+    there, characters that file names forbid are written as %2F and the like. A
+    ticker column is ignored. Columns are matched by each file's own header line,
+    so files may differ in their order and number. Empty fields become NULL.
+    """
+    names = [f"c{i}" for i in range(CELLS)]
+    rows = spark.read.csv(
+        path, schema=", ".join(f"{n} string" for n in names), multiLine=True, escape='"', recursiveFileLookup=True
+    ).select(F.array(*names).alias("cells"), F.col("_metadata.file_path").alias("file"))
+    needed = [theirs for theirs, ours in VENDOR_COLUMNS.items() if ours in ("bar_date", "adj_close")]
+    is_header = F.forall(F.array(*map(F.lit, needed)), lambda n: F.coalesce(F.array_contains("cells", n), F.lit(False)))
+    headers = rows.where(is_header).select("file", F.col("cells").alias("header"))
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    cells = [
+        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
+        for name, ours in VENDOR_COLUMNS.items() if ours != "symbol"
+    ]
+    symbol = decoded(F.regexp_extract(decoded(F.col("file")), ticker, 1)).alias("Ticker")
+    told = rows.where(~is_header).join(headers, "file").select(symbol, *cells)
+    return normalize_bars(told).drop("loaded_at")
+
+
 def normalize_bars(
     raw: DataFrame,
     columns: Mapping[str, str] | None = None,
@@ -53,8 +87,8 @@ def normalize_bars(
     `columns` maps vendor names to ours (default: the common vendor export).
     `symbol` names the ticker of a one-symbol file that has no ticker column.
     Symbol, date and adjusted close are required; other missing columns become
-    NULL. Cells are typed with `try_cast`, NaN prices become NULL, the ticker
-    is cleaned, and rows without a usable symbol or date are dropped.
+    NULL. Cells are typed with `try_cast`, a NaN adjusted close becomes NULL, the
+    ticker is cleaned, and rows without a usable symbol or date are dropped.
     """
     mapping = dict(columns or VENDOR_COLUMNS)
     have = {ours: theirs for theirs, ours in mapping.items() if theirs in raw.columns}
@@ -76,7 +110,7 @@ def normalize_bars(
                 expr = F.expr(f"try_cast(`{have[name]}` AS {dtype.simpleString()})")
             else:
                 expr = expr.cast(dtype)
-            if dtype.simpleString() == "double":
+            if name == "adj_close":
                 expr = nan_to_null(expr)
         else:
             expr = F.lit(None).cast(dtype)

@@ -49,6 +49,12 @@ class BatchLog:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
 
+    def newest(self, before: int | None = None) -> DataFrame:
+        """The rows of the newest batch (before batch number `before`), for small
+        tables that every batch writes as a whole."""
+        rows = self.all() if before is None else self.all().where(F.col("batch") < before)
+        return rows.join(F.broadcast(rows.agg(F.max("batch").alias("batch"))), "batch", "left_semi").drop("batch")
+
     def latest_by_key(self, keys: list[str]) -> DataFrame:
         """The newest version of each key."""
         cols = [c for c in self.schema.fieldNames() if c not in keys]
