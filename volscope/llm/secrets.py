@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from re import _parser as parser
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volscope.llm.store import stored
@@ -50,7 +50,7 @@ RULES = [
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"(?<![a-z0-9+.-])[a-z0-9+.-]++://[^\s/:@]*+:[^\s/:@]++@"),
+    Rule("url_login", r"(?<![A-Za-z0-9+.-])[A-Za-z0-9+.-]++://[^\s/:@]*+:[^\s/:@]++@"),
 ]
 
 #: A query is None (anything can match), a trigram, or ("and" | "or", queries).
@@ -147,26 +147,24 @@ def candidates(index: DataFrame, query: Query) -> DataFrame:
 
 
 def matches(docs: DataFrame, rule: Rule, number: int) -> DataFrame:
-    """doc_id and its matches of one rule. What lies between the matches gives
-    their places, in characters."""
+    """The matches of one rule as rows: doc_id, rule (its number), kind, at (the
+    match's place among them), size and step (its characters, without and with
+    those since the last match) and fits (whether it is long enough). A row
+    without a match stands for what follows the last one."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
     )
-    none = F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.char_length(x["gap"])
-        end = start + F.coalesce(F.char_length(x["all"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+    def sizes(x: Column) -> Column:
+        size = F.coalesce(F.char_length(x["all"]), F.lit(0))
         fits = F.char_length(x["part"]) >= max(rule.least, 1)
-        return F.struct(end.alias("at"), F.when(fits, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return F.struct(size.alias("size"), (F.char_length(x["gap"]) + size).alias("step"), fits.alias("fits"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = docs.where(text.rlike(rule.pattern)).select("doc_id", F.aggregate(parts, start, add)["spans"].alias("spans"))
-    return found.where(F.size("spans") > 0)
+    found = docs.where(text.rlike(rule.pattern)).select("doc_id", F.posexplode(F.transform(parts, sizes)).alias("at", "x"))
+    return found.select("doc_id", F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), "at", "x.*")
 
 
 def secret_spans(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
@@ -188,22 +186,41 @@ def secret_spans(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     for number, (rule, query) in enumerate(zip(rules, queries)):
         here = matches(text if query is None else some, rule, number)
         found = here if found is None else found.union(here)
-    merged = found.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+    # Steps add up to places in the text. Dealt by document once, for this and for the arrays.
+    upto = F.sum("step").over(Window.partitionBy("doc_id", "rule").orderBy("at")).cast("int")
+    placed = found.repartition("doc_id").withColumn("end", upto).withColumn("start", F.col("end") - F.col("size"))
+    merged = placed.where("fits").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "rule", "end", "kind"))).alias("spans")
+    )
     none = F.array().cast(merged.schema["spans"].dataType)
     return docs.select("doc_id").join(merged, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
 
 
+#: Characters in a block. A place in a text is looked up by its block instead of
+#: being counted off from the start of the text.
+BLOCK = 1000
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """`docs` with every secret in a text replaced by `mark`."""
-    found = secret_spans(docs).where(F.size("spans") > 0).withColumnRenamed("spans", "_spans")
-
-    def cut(done: Column, x: Column) -> Column:
-        gap = F.col("text").substr(done["at"] + 1, x["start"] - done["at"])
-        new = x["start"] >= done["at"]
-        text = F.when(new, F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
-        return F.struct(text.alias("text"), F.greatest(done["at"], x["end"]).alias("at"))
-
-    done = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), cut)
-    clean = F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.char_length("text")))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
-    return docs.join(found, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    """`docs` with every secret in a text replaced by `mark`, overlapping ones by
+    a single one. A null or empty text stays as it is. The time taken grows with
+    the text and the number of its secrets, not with their product."""
+    spans = secret_spans(docs).select("doc_id", F.explode("spans").alias("x")).select("doc_id", "x.*")
+    earlier = Window.partitionBy("doc_id").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    between = F.when(F.col("start") >= F.col("from"), F.struct("from", F.col("start").alias("to")))
+    rest = F.struct(F.max("end").alias("from"), F.lit(2**31 - 1).alias("to"))
+    clean = spans.groupBy("doc_id").agg(F.array_append(F.array_sort(F.collect_list(between)), rest).alias("_clean"))
+
+    def joined(blocks: Column) -> Column:
+        def part(x: Column) -> Column:
+            first, last = (F.floor(x[c] / BLOCK).cast("int") for c in ("from", "to"))
+            near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return near.substr(x["from"] - first * BLOCK + 1, x["to"] - x["from"])
+
+        return F.array_join(F.transform("_clean", part), mark)
+
+    # A lambda's argument is worked out once, a repeated expression each time.
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    text = F.when(F.col("_clean").isNull(), F.col("text")).otherwise(F.get(F.transform(F.array(blocks), joined), F.lit(0)))
+    return docs.join(clean, "doc_id", "left").withColumn("text", text).select(docs.columns)
