@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volscope.llm import arrays as A
@@ -115,19 +115,27 @@ SEGMENTS = pa.schema(
 )
 
 
+def segment_starts(files: DataFrame) -> DataFrame:
+    """(range, segment, before): ids in all earlier segments. Sums of whole
+    ranges come first, so only one small row for each range is ordered at once."""
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
+    sizes = files.select("range", "segment", size.alias("n"))
+
+    def so_far(*group: str) -> WindowSpec:
+        return Window.partitionBy(*group[:-1]).orderBy(group[-1]).rowsBetween(Window.unboundedPreceding, -1)
+
+    ranges = sizes.groupBy("range").agg(F.sum("n").alias("n"))
+    ranges = ranges.select("range", F.coalesce(F.sum("n").over(so_far("range")), F.lit(0)).alias("ahead"))
+    within = F.coalesce(F.sum("n").over(so_far("range", "segment")), F.lit(0))
+    return sizes.withColumn("within", within).join(ranges, "range").select(
+        "range", "segment", (F.col("ahead") + F.col("within")).alias("before")
+    )
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each document in the files at `path`: doc_id, start (ids of all documents
     before it), n_tokens and ids_crc32 (of its ids as 32-bit integers)."""
     files = spark.read.schema(SEGMENT_COLUMNS).parquet(path)
-    # One row for each range, so a few at any size.
-    held = files.groupBy("range").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    held = held.toPandas().set_index("range")["n"].sort_index()
-    ahead = (held.cumsum() - held).to_dict()
-    segments = files.select("range", "segment", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    before = {}
-    for part, segment, n in sorted(segments.collect()):
-        before[part, segment] = ahead[part]
-        ahead[part] += n
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -136,10 +144,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(x["sizes"])
                 starts = ends - x["sizes"]
                 crc = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(starts, ends)]
-                start = starts + before[x["range"], x["segment"]]
-                columns = [x["doc_ids"], start, x["sizes"], crc]
+                place = [np.full(len(ends), x[c]) for c in ("range", "segment")]
+                columns = [*place, x["doc_ids"], starts, x["sizes"], crc]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"]
+                    [pa.array(c, pa.int64()) for c in columns], ["range", "segment", "doc_id", "start", "n_tokens", "ids_crc32"]
                 )
 
-    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = files.mapInArrow(read, "range long, segment long, doc_id long, start long, n_tokens long, ids_crc32 long")
+    start = F.col("start") + F.col("before")
+    return found.join(segment_starts(files), ["range", "segment"]).select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
