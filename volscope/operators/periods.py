@@ -58,8 +58,9 @@ def merged(blocks: Column) -> Column:
     )
 
 
-def return_blocks(returns: DataFrame) -> DataFrame:
-    """(symbol, level, block, s): the summary of every block with bars."""
+def in_blocks(returns: DataFrame) -> DataFrame:
+    """Each return once for every size of block that its day lies in, with the
+    block that the bar before lies in."""
     day, before = day_number("bar_date"), day_number(F.lag("bar_date").over(by_symbol()))
     levels = F.array(*(
         F.struct(
@@ -68,10 +69,14 @@ def return_blocks(returns: DataFrame) -> DataFrame:
         )
         for k in range(LEVELS)
     ))
-    rows = returns.withColumn("before", before).select("symbol", "bar_date", "adj_close", "daily_return", F.inline(levels))
+    return returns.withColumn("before", before).select("symbol", "bar_date", "adj_close", "daily_return", F.inline(levels))
+
+
+def return_blocks(returns: DataFrame) -> DataFrame:
+    """(symbol, level, block, s): the summary of every block with bars."""
     r = F.when(F.col("block") == F.col("previous"), F.col("daily_return"))
     zero, n = F.lit(0.0), F.count(r)
-    return rows.groupBy(*BLOCK).agg(
+    return in_blocks(returns).groupBy(*BLOCK).agg(
         summary(
             n, F.coalesce(F.avg(r), zero), F.coalesce(F.var_pop(r) * n, zero),
             F.min_by("adj_close", "bar_date"), F.max_by("adj_close", "bar_date"),
@@ -129,6 +134,34 @@ def period_profiles(sides: DataFrame, blocks: DataFrame) -> DataFrame:
     return with_moments(sides, PERIOD, wanted.join(blocks, BLOCK))
 
 
+def farthest_returns(sides: DataFrame, returns: DataFrame) -> DataFrame:
+    """`sides` (of PERIOD and mean_return) with the day and value of the return
+    in its period that is farthest from the mean, the earliest among equal ones.
+
+    It is the lowest or highest one of a block, or the return of a block's first
+    bar, which counts unless that bar is the first of the whole period."""
+    r, day = F.col("daily_return"), F.col("bar_date")
+    inner = F.when((F.col("block") == F.col("previous")) & r.isNotNull(), r)
+    told = F.struct(r.alias("r"), day.alias("on"))
+    ends = in_blocks(returns).groupBy(*BLOCK).agg(
+        F.min_by(told, F.struct("bar_date")).alias("first"),
+        F.min_by(told, F.when(inner.isNotNull(), F.struct(inner, day))).alias("low"),
+        F.min_by(told, F.when(inner.isNotNull(), F.struct(-inner, day))).alias("high"),
+    )
+    wanted = sides.select(*PERIOD).distinct().select(
+        *PERIOD, F.inline(blocks_between(day_number("start_eff"), day_number("end_eff")))
+    )
+    found = wanted.join(ends, BLOCK).groupBy(*PERIOD).agg(
+        F.array_sort(F.collect_list(F.struct("day", "first", "low", "high"))).alias("b")
+    )
+    later = F.slice("b.first", F.lit(2), F.size("b"))
+    both = sides.join(found, PERIOD).withColumn("r", F.filter(F.concat(later, "b.low", "b.high"), lambda x: x["r"].isNotNull()))
+    far = F.array_max(F.transform("r", lambda x: F.struct(
+        F.abs(x["r"] - F.col("mean_return")).alias("far"), (-F.unix_date(x["on"])).alias("back"), x["on"].alias("on"), x["r"].alias("r")
+    )))
+    return both.withColumn("far", far).select(*sides.columns, F.col("far.on").alias("bar_date"), F.col("far.r").alias("daily_return"))
+
+
 # --- as known at a moment ---------------------------------------------------------
 
 

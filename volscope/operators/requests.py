@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from volscope.functions.symbols import clean_symbol
 from volscope.functions.timeutil import utc_date
 from volscope.operators.compare import with_verdict
-from volscope.operators.periods import period_profiles, profiles_as_known
+from volscope.operators.periods import farthest_returns, period_profiles, profiles_as_known
 
 DEFAULT_START = "2001-01-01"
 REPEAT_WINDOW_SECONDS = 60
@@ -157,6 +157,48 @@ def outdated_verdicts(
     )
 
 
+def one_day_verdicts(norm: DataFrame, verdicts: DataFrame, returns: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Verdicts that hang on a single day: without its most unusual return, the
+    other symbol (the loser) would have the lower deviation.
+
+    `verdicts` is the `pair_period_frame` of `norm`, `blocks` the `return_blocks`
+    of `returns`. What remains without a day are the periods before and from it,
+    since a period's first bar has no return. Both are answered from blocks, so
+    nothing is subtracted and no request goes through its bars."""
+    first = F.col("outcome") == "first"
+
+    def of(side: str, other: str) -> Column:
+        return F.when(first, F.col(other)).otherwise(F.col(side))
+
+    decided = norm.select("request_id", "start_eff", "end_eff").join(verdicts.where("outcome in ('first', 'second')"), "request_id")
+    lost = decided.select(
+        "request_id", "preferred", "start_eff", "end_eff", of("symbol_a", "symbol_b").alias("symbol"),
+        of("stddev_b", "stddev_a").alias("stddev_preferred"), of("stddev_a", "stddev_b").alias("stddev_loser"),
+        of("mean_a", "mean_b").alias("mean_return"),
+    )
+    days = farthest_returns(lost.select("symbol", "start_eff", "end_eff", "mean_return").distinct(), returns)
+    day = F.col("bar_date")
+    parts = F.array(
+        F.struct(F.col("start_eff").alias("from"), day.alias("to")), F.struct(day.alias("from"), F.col("end_eff").alias("to"))
+    )
+    asked = days.select("symbol", F.col("start_eff").alias("start"), F.col("end_eff").alias("end"), F.inline(parts))
+    told = period_profiles(asked.withColumnsRenamed({"from": "start_eff", "to": "end_eff"}), blocks).where("n_returns > 0")
+    n = F.sum("n_returns")
+    within = F.sum(F.coalesce("var_return", F.lit(0.0)) * (F.col("n_returns") - 1))
+    # Two parts at most: their means lie this far apart.
+    apart = F.max("mean_return") - F.min("mean_return")
+    between = apart * apart * F.min("n_returns") * (n - F.min("n_returns")) / n
+    rest = told.groupBy("symbol", F.col("start").alias("start_eff"), F.col("end").alias("end_eff")).agg(
+        F.when(n > 1, F.sqrt((within + between) / F.greatest(n - 1, F.lit(1)))).alias("stddev_without")
+    )
+    keys = ["symbol", "start_eff", "end_eff"]
+    found = lost.drop("mean_return").join(days.drop("mean_return"), keys).join(rest, keys)
+    return found.where("stddev_without < stddev_preferred").select(
+        "request_id", "preferred", F.col("symbol").alias("loser"), "bar_date", "daily_return",
+        "stddev_preferred", "stddev_loser", "stddev_without",
+    )
+
+
 def aligned_verdicts(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Compare both symbols over the dates on which both have a bar.
 

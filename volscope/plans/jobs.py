@@ -17,14 +17,17 @@ from volscope.functions.timeutil import utc_today
 from volscope.operators import bands as B
 from volscope.operators import bars as BR
 from volscope.operators import compare as C
+from volscope.operators import market as M
 from volscope.operators import regimes as G
 from volscope.operators import report as R
 from volscope.operators import requests as Q
 from volscope.operators import risk as K
 from volscope.operators import ticks as T
 from volscope.operators import watchlists as W
+from volscope.operators.mixes import safest_mix
 from volscope.operators.periods import return_blocks
 from volscope.operators.returns import daily_returns as returns_of
+from volscope.sources.sinks import saved
 from volscope.sources.tables import read_table
 
 DEFAULT_START = Q.DEFAULT_START
@@ -202,6 +205,22 @@ def preference_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.preference_backtest(whole_history_pairs(spark, base_dir), yearly_risk_profile(spark, base_dir))
 
 
+def market_beta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each symbol moves with the market, and how much that explains."""
+    return M.market_beta(returns(spark, base_dir))
+
+
+def calm_stock_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month, what the calmest fifth of symbols earned beside the others;
+    saved as a table."""
+    return saved(M.calm_stock_backtest(returns(spark, base_dir)), "calm_stock_backtest")
+
+
+def simulated_return_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range of each symbol's return over the next 21 trading days."""
+    return M.simulated_return_range(returns(spark, base_dir))
+
+
 # --- bands and text ---------------------------------------------------------------
 
 
@@ -310,6 +329,13 @@ def outdated_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def one_day_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdicts that a single day's return decides."""
+    norm, r = normalized_requests(spark, base_dir), returns(spark, base_dir)
+    blocks = return_blocks(r)
+    return Q.one_day_verdicts(norm, Q.pair_period_frame(norm, blocks), r, blocks)
+
+
 def aligned_pair_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdicts over the dates on which both symbols have a bar."""
     return Q.aligned_verdicts(read_table(spark, base_dir, "compare_requests"), clean(spark, base_dir))
@@ -364,6 +390,17 @@ def watchlist_basket_volatility(spark: SparkSession, base_dir: str) -> DataFrame
     return W.basket_volatility(entries, r, K.risk_profile(r))
 
 
+def watchlist_safest_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How to split money between each list's members for the least volatility;
+    saved as a table."""
+    mixes = safest_mix(
+        read_table(spark, base_dir, "watchlist_entries"),
+        read_table(spark, base_dir, "instruments"),
+        returns(spark, base_dir),
+    )
+    return saved(mixes, "watchlist_safest_mix")
+
+
 def clean_watchlists(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per list and distinct cleaned ticker."""
     return W.clean_watchlists(

@@ -118,12 +118,12 @@ pbars AS (
     ON c.symbol = p.symbol AND c.bar_date >= p.start_eff AND c.bar_date < p.end_eff
 ),
 plag AS (
-  SELECT symbol, start_eff, end_eff, adj_close,
+  SELECT symbol, start_eff, end_eff, bar_date, adj_close,
          lag(adj_close) OVER (PARTITION BY symbol, start_eff, end_eff ORDER BY bar_date) AS prev
   FROM pbars
 ),
 pret AS (
-  SELECT symbol, start_eff, end_eff,
+  SELECT symbol, start_eff, end_eff, bar_date,
          CASE WHEN prev <> 0 THEN (adj_close - prev) / prev END AS r
   FROM plag
 ),
@@ -314,6 +314,29 @@ SELECT request_id, symbol_a, symbol_b, stddev_a, stddev_b,
        {_verdict('stddev_a', 'stddev_b')}
 FROM pv"""
 
+ONE_DAY_VERDICTS = f"""WITH {PERIOD},
+lost AS (
+  SELECT request_id, start_eff, end_eff,
+         CASE WHEN stddev_a < stddev_b THEN symbol_a ELSE symbol_b END AS preferred,
+         CASE WHEN stddev_a < stddev_b THEN symbol_b ELSE symbol_a END AS loser,
+         least(stddev_a, stddev_b) AS stddev_preferred, greatest(stddev_a, stddev_b) AS stddev_loser,
+         CASE WHEN stddev_a < stddev_b THEN mean_b ELSE mean_a END AS m
+  FROM pv JOIN (SELECT request_id, start_eff, end_eff FROM req) USING (request_id) WHERE stddev_a <> stddev_b
+),
+far AS (
+  SELECT l.*, p.bar_date, p.r AS daily_return
+  FROM lost l JOIN pret p ON p.symbol = l.loser AND p.start_eff = l.start_eff AND p.end_eff = l.end_eff
+  WHERE p.r IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY abs(p.r - l.m) DESC, p.bar_date) = 1
+),
+rest AS (
+  SELECT f.request_id, stddev_samp(p.r) AS stddev_without
+  FROM far f JOIN pret p ON p.symbol = f.loser AND p.start_eff = f.start_eff AND p.end_eff = f.end_eff
+  WHERE p.bar_date <> f.bar_date GROUP BY f.request_id
+)
+SELECT request_id, preferred, loser, bar_date, daily_return, stddev_preferred, stddev_loser, stddev_without
+FROM far JOIN rest USING (request_id) WHERE stddev_without < stddev_preferred"""
+
 PAIR_DASHBOARD_HEADLINE = f"""WITH {PERIOD}
 SELECT request_id,
        CASE WHEN stddev_a IS NULL OR stddev_b IS NULL THEN NULL
@@ -516,6 +539,42 @@ SELECT l.list_id, coalesce(n_members, 0) AS n_members, coalesce(n_days, 0) AS n_
 FROM (SELECT DISTINCT list_id FROM watchlist_entries) l
 LEFT JOIN basket USING (list_id) LEFT JOIN each USING (list_id)"""
 
+MARKET_BETA = f"""WITH {RETURNS},
+r AS (SELECT symbol, bar_date, daily_return AS r FROM rets WHERE daily_return > -1),
+market AS (SELECT bar_date, avg(r) AS m FROM r GROUP BY bar_date),
+s AS (
+  SELECT symbol, count(*) AS n_returns, covar_samp(r, m) AS both_, max(m) > min(m) AS moves, max(r) > min(r) AS own_moves,
+         var_samp(m) AS vm, var_samp(r) AS vr
+  FROM r JOIN market USING (bar_date) GROUP BY symbol
+)
+SELECT symbol, n_returns, CASE WHEN moves THEN both_ / vm END AS beta,
+       CASE WHEN moves AND own_moves THEN both_ * both_ / vm / vr END AS market_share
+FROM s"""
+
+CALM_STOCK_BACKTEST = f"""WITH {RETURNS},
+months AS (
+  SELECT symbol, CAST(date_trunc('month', bar_date) AS DATE) AS month_start, arg_max(adj_close, bar_date) AS px
+  FROM rets WHERE adj_close > 0 GROUP BY ALL
+),
+gains AS (
+  SELECT a.symbol, a.month_start, a.px / b.px - 1 AS gain
+  FROM months a JOIN months b ON b.symbol = a.symbol AND b.month_start = a.month_start - INTERVAL 1 MONTH
+),
+past AS (
+  SELECT g.symbol, g.month_start, g.gain, stddev_samp(r.daily_return) AS past
+  FROM gains g JOIN rets r ON r.symbol = g.symbol AND r.bar_date < g.month_start
+  WHERE r.daily_return > -1 GROUP BY ALL
+),
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY month_start ORDER BY past) - 1 AS b, count(*) OVER (PARTITION BY month_start) AS n
+  FROM past WHERE past IS NOT NULL
+),
+found AS (
+  SELECT month_start, CAST(1 + 5 * b // n AS INTEGER) AS risk_group, count(*) AS n_symbols, avg(gain) AS mean_return
+  FROM placed GROUP BY ALL
+)
+SELECT *, exp(sum(ln(1 + mean_return)) OVER (PARTITION BY risk_group ORDER BY month_start)) AS growth FROM found"""
+
 CLEAN_WATCHLISTS = f"""WITH e AS (
   SELECT list_id, {_clean('symbol')} AS symbol, owner_id,
          regexp_replace(list_name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS list_name,
@@ -714,6 +773,22 @@ SELECT symbol, trade_date, min(traded_at) AS first_breach_at, arg_min(price, (tr
        arg_min(g, (traded_at, tick_id)) AS breach_return, count(*) AS n_breaches
 FROM out GROUP BY symbol, trade_date"""
 
+REQUEST_QUOTES = f"""WITH {TICKS},
+{REQUESTS},
+sides AS (
+  SELECT request_id, requested_at, 1 AS side, symbol_a AS symbol FROM req
+  UNION ALL SELECT request_id, requested_at, 2, symbol_b FROM req
+),
+q AS (
+  SELECT s.request_id, s.side, arg_max(v.price, (v.traded_at, v.tick_id)) AS price, max(v.traded_at) AS traded_at
+  FROM sides s JOIN valid v ON v.symbol = s.symbol AND v.received_at <= s.requested_at
+  WHERE s.symbol <> '' GROUP BY ALL
+)
+SELECT r.request_id, r.symbol_a, a.price AS price_a, a.traded_at AS traded_at_a,
+       r.symbol_b, b.price AS price_b, b.traded_at AS traded_at_b
+FROM req r LEFT JOIN q a ON a.request_id = r.request_id AND a.side = 1
+LEFT JOIN q b ON b.request_id = r.request_id AND b.side = 2"""
+
 INTRADAY_REALIZED_VOLATILITY = f"""WITH {TICKS},
 b AS (
   SELECT symbol, {_utc_date('traded_at')} AS trade_date,
@@ -797,6 +872,9 @@ def queries() -> dict[str, str]:
         "max_drawdown",
         "volatility_regime_transitions",
         "preference_backtest",
+        "market_beta",
+        "calm_stock_backtest",
+        "one_day_verdicts",
         "watchlist_basket_volatility",
         "aligned_pair_volatility",
         "watchlist_least_volatile",

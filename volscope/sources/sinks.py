@@ -7,6 +7,8 @@ never in a machine-local temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,3 +38,10 @@ def scratch_root(spark: SparkSession) -> str:
         found = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = found.get() if found.isDefined() else None
     return (value or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a new table under the shared working folder and read it back."""
+    spark, path = df.sparkSession, f"{scratch_root(df.sparkSession)}/tables/{name}/{uuid.uuid4().hex}"
+    write_results(df, path)
+    return spark.read.schema(df.schema).parquet(path)
