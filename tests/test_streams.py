@@ -13,11 +13,12 @@ from frames import assert_same, data_dir, duck
 from volscope.operators.bars import clean_bars
 from volscope.operators.watchlists import members
 from volscope.plans import jobs
-from volscope.plans.reference_sql import BAND_BREACHES
+from volscope.plans.reference_sql import BAND_BREACHES, REQUEST_QUOTES
 from volscope.sources.sinks import scratch_root
 from volscope.sources.tables import read_table
 from volscope.streaming.bar_stream import BarStreamState, process_deliveries, start_bar_stream
 from volscope.streaming.feed_watch import daily_bands, start_band_breaches, start_late_report
+from volscope.streaming.request_quotes import start_request_quotes
 from volscope.streaming.request_stream import start_request_stream
 from volscope.streaming.tick_stream import start_tick_stream
 
@@ -117,3 +118,23 @@ def test_feed_watch_counts_each_trade_once_across_restarts(spark, scale):
     query.awaitTermination()
     assert_same(late.current().toPandas(), jobs.late_tick_report(spark, base).toPandas())
     assert_same(breaches.current().toPandas(), duck(base).execute(BAND_BREACHES).df())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_requests_are_quoted_the_price_known_then(spark, scale):
+    """Requests are moved into the days of the feed for the test."""
+    base, root = data_dir(scale), fresh(spark, "quotes")
+    ticks, asked = read_table(spark, base, "trade_ticks"), read_table(spark, base, "compare_requests")
+    first, last = ticks.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    moved = F.timestamp_micros(F.lit(first) + F.pmod(F.xxhash64("request_id"), F.lit(last - first)))
+    asked = asked.withColumn("requested_at", moved)
+    cuts = [0, *(first + (last - first) * i // 3 for i in (1, 2)), 2**62]
+    for low, high in zip(cuts, cuts[1:]):
+        for table, at, landing in ((ticks, "received_at", "ticks"), (asked, "requested_at", "asked")):
+            table.where(F.unix_micros(at).between(low + 1, high)).write.mode("append").parquet(f"{root}/{landing}")
+        query, state = start_request_quotes(spark, f"{root}/ticks", f"{root}/asked", f"{root}/state")
+        query.awaitTermination()
+    found, con = state.current().toPandas(), duck(base)
+    con.execute(f"CREATE OR REPLACE VIEW compare_requests AS SELECT * FROM read_parquet('{root}/asked/*.parquet')")
+    assert found["price_a"].notna().any()
+    assert_same(found, con.execute(REQUEST_QUOTES).df())

@@ -135,7 +135,7 @@ def period_profiles(sides: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def farthest_returns(sides: DataFrame, returns: DataFrame) -> DataFrame:
-    """`sides` (of PERIOD and mean_return) with the day and value of the return
+    """Distinct `sides` (of PERIOD and mean_return) with the day and value of the return
     in its period that is farthest from the mean, the earliest among equal ones.
 
     It is the lowest or highest one of a block, or the return of a block's first
@@ -148,18 +148,16 @@ def farthest_returns(sides: DataFrame, returns: DataFrame) -> DataFrame:
         F.min_by(told, F.when(inner.isNotNull(), F.struct(inner, day))).alias("low"),
         F.min_by(told, F.when(inner.isNotNull(), F.struct(-inner, day))).alias("high"),
     )
-    wanted = sides.select(*PERIOD).distinct().select(
-        *PERIOD, F.inline(blocks_between(day_number("start_eff"), day_number("end_eff")))
-    )
-    found = wanted.join(ends, BLOCK).groupBy(*PERIOD).agg(
+    wanted = sides.select("*", F.inline(blocks_between(day_number("start_eff"), day_number("end_eff"))))
+    found = wanted.join(ends, BLOCK).groupBy(*sides.columns).agg(
         F.array_sort(F.collect_list(F.struct("day", "first", "low", "high"))).alias("b")
     )
     later = F.slice("b.first", F.lit(2), F.size("b"))
-    both = sides.join(found, PERIOD).withColumn("r", F.filter(F.concat(later, "b.low", "b.high"), lambda x: x["r"].isNotNull()))
+    told = found.withColumn("r", F.filter(F.concat(later, "b.low", "b.high"), lambda x: x["r"].isNotNull()))
     far = F.array_max(F.transform("r", lambda x: F.struct(
         F.abs(x["r"] - F.col("mean_return")).alias("far"), (-F.unix_date(x["on"])).alias("back"), x["on"].alias("on"), x["r"].alias("r")
     )))
-    return both.withColumn("far", far).select(*sides.columns, F.col("far.on").alias("bar_date"), F.col("far.r").alias("daily_return"))
+    return told.withColumn("far", far).select(*sides.columns, F.col("far.on").alias("bar_date"), F.col("far.r").alias("daily_return"))
 
 
 # --- as known at a moment ---------------------------------------------------------

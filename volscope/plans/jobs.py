@@ -330,10 +330,12 @@ def outdated_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_day_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts that a single day's return decides."""
+    """Verdicts that a single day's return decides. The blocks of returns and the
+    verdicts are each needed several times, so they are written once."""
     norm, r = normalized_requests(spark, base_dir), returns(spark, base_dir)
-    blocks = return_blocks(r)
-    return Q.one_day_verdicts(norm, Q.pair_period_frame(norm, blocks), r, blocks)
+    blocks = saved(return_blocks(r), "return_blocks")
+    verdicts = saved(Q.pair_period_frame(norm, blocks), "period_verdicts")
+    return Q.one_day_verdicts(norm, verdicts, r, blocks)
 
 
 def aligned_pair_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
