@@ -1,9 +1,11 @@
 """Named jobs over a warehouse folder.
 
 Each job takes a SparkSession and the folder holding the raw tables
-(`<base_dir>/<table>.parquet`) and returns a lazy DataFrame; nothing is
-collected. Jobs compose the operators of `volscope.operators`; the clean bar
-table, returns and whole-history profiles are shared building blocks.
+(`<base_dir>/<table>.parquet`) and returns a DataFrame; nothing is collected.
+Jobs whose result others build on save it as a table first, which
+`volscope.sources.sinks.newest_saved` finds. Jobs compose the operators of
+`volscope.operators`; the clean bar table, returns and whole-history profiles
+are shared building blocks.
 """
 
 from __future__ import annotations
@@ -62,13 +64,16 @@ def whole_history_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean daily bars: newest delivery per symbol and day."""
-    return clean(spark, base_dir)
+    """Clean daily bars: newest delivery per symbol and day, saved as table
+    `clean_bars`. Deliveries that fail validation are saved as `quarantine`."""
+    quarantine_bad_bars(spark, base_dir)
+    return saved(clean(spark, base_dir), "clean_bars")
 
 
 def quarantine_bad_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw deliveries failing validation, one row per failed check."""
-    return BR.quarantine(read_table(spark, base_dir, "daily_bars"))
+    """Raw deliveries failing validation, one row per failed check; saved as
+    table `quarantine`."""
+    return saved(BR.quarantine(read_table(spark, base_dir, "daily_bars")), "quarantine")
 
 
 def point_in_time_bars(
@@ -305,11 +310,14 @@ def pair_dashboard_headline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status and double-submission flag of each request."""
-    return Q.validate_requests(
+    """Status and double-submission flag of each request. Those with a defect are
+    saved as table `rejected_requests`."""
+    checked = saved(Q.validate_requests(
         read_table(spark, base_dir, "compare_requests"),
         read_table(spark, base_dir, "instruments"),
-    )
+    ), "checked_requests")
+    saved(checked.where("status <> 'ok'"), "rejected_requests")
+    return checked
 
 
 def pair_verdict_as_requested(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,11 +412,11 @@ def watchlist_safest_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_watchlists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per list and distinct cleaned ticker."""
-    return W.clean_watchlists(
+    """One row per list and distinct cleaned ticker, saved as table `watchlist_members`."""
+    return saved(W.clean_watchlists(
         read_table(spark, base_dir, "watchlist_entries"),
         read_table(spark, base_dir, "instruments"),
-    )
+    ), "watchlist_members")
 
 
 def watchlist_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:

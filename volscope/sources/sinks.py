@@ -7,6 +7,7 @@ never in a machine-local temporary folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,19 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as a new table under the shared working folder and read it back."""
-    spark, path = df.sparkSession, f"{scratch_root(df.sparkSession)}/tables/{name}/{uuid.uuid4().hex}"
+    """Write `df` as a new version of a table under the shared working folder and
+    read it back. Earlier versions stay, so readers of one aren't disturbed."""
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/tables/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
     write_results(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def newest_saved(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete version of a table that `saved` wrote."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done = files.Path(f"{scratch_root(spark)}/tables/{name}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no table {name} has been saved")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
