@@ -31,11 +31,13 @@ STEP, STEP_BACK = np.array([[pow(b, PIECE_BYTES, 1 << 64)] for b in (BASE, INVER
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice holds at most `limit` bytes of text, or one
-    row. Memory then doesn't follow the size of a batch, but a text that is longer
+    """Cut batches so that a slice holds at most `limit` bytes of text (or values of
+    lists), or one row. Memory then doesn't follow the size of a batch, but a text that is longer
     than `limit` comes whole."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:

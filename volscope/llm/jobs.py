@@ -24,7 +24,7 @@ from volscope.llm.repeats import cut_repeats
 from volscope.llm.secrets import secret_spans
 from volscope.llm.store import new_folder, stored
 from volscope.llm.token_totals import TokenTotals, count_tokens
-from volscope.llm.word_pieces import decode_texts, encode_texts, piece_table
+from volscope.llm.word_pieces import encode_and_decode, piece_table
 
 WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
@@ -137,6 +137,5 @@ def piece_ids(spark: SparkSession, base_dir: str, tokenizers: str | None = None)
     """The SentencePiece ids of each text, and a digest of the text that they
     decode to."""
     pieces = piece_table(spark, tokenizer(PIECE_BPE, tokenizers))
-    encoded = stored(encode_texts(table(spark, base_dir, "documents"), pieces), "piece-ids")
-    decoded = decode_texts(encoded, pieces).select("doc_id", F.sha2("text", 256).alias("decoded_sha256"))
-    return encoded.join(decoded, "doc_id")
+    coded = encode_and_decode(table(spark, base_dir, "documents"), pieces)
+    return coded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
