@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import statistics
 
 from volscope.operators.bars import clean_bars, normalized_deliveries
-from volscope.operators.periods import return_blocks
+from volscope.operators.periods import farthest_returns, return_blocks
 from volscope.operators.requests import normalize_requests, outdated_verdicts, pair_period_frame, verdicts_as_requested
 from volscope.operators.returns import daily_returns
 from volscope.schemas import COMPARE_REQUESTS, DAILY_BARS
@@ -164,3 +165,19 @@ def test_answers_from_what_was_known_then(spark):
         if r.outcome != answers[i].outcome or not (same(r.stddev_a, answers[i].stddev_a) and same(r.stddev_b, answers[i].stddev_b))
     }
     assert outdated and not any(i % 900 // 10 == 4 for i in outdated)
+
+
+def test_periods_are_never_broadcast(spark, tmp_path):
+    """Small files hold many periods, and each takes dozens of blocks."""
+    at = dt.datetime(2021, 1, 1)
+    make_bars(spark)[0].write.parquet(f"{tmp_path}/bars")
+    spark.createDataFrame([(1, at, 1, "AAA", "BBB", None, None)], COMPARE_REQUESTS).write.parquet(f"{tmp_path}/asked")
+    bars, asked = clean_bars(spark.read.parquet(f"{tmp_path}/bars")), spark.read.parquet(f"{tmp_path}/asked")
+    norm, returns = normalize_requests(asked), daily_returns(bars)
+    sides = norm.selectExpr("symbol_a symbol", "start_eff", "end_eff", "0D mean_return")
+    for found in (
+        pair_period_frame(norm, return_blocks(returns)), farthest_returns(sides, returns),
+        verdicts_as_requested(asked, normalized_deliveries(spark.read.parquet(f"{tmp_path}/bars"))),
+    ):
+        keys = re.findall(r"BroadcastHashJoin \[(\w+)#", found._jdf.queryExecution().executedPlan().toString())
+        assert "symbol" not in keys

@@ -11,6 +11,10 @@ get exactly equal statistics there, since blocks follow the calendar alone.
 The same summaries exist by time of delivery: a block gets a new version with
 each delivery that changes it, made from the versions of the 16 blocks below.
 What was known at any moment is then found without going through all bars.
+
+A period takes dozens of blocks, which no estimate from file sizes knows of. So
+joins of periods are sort-merge joins by hint: the table of periods would
+otherwise be taken for a small one and broadcast.
 """
 
 from __future__ import annotations
@@ -115,7 +119,7 @@ def with_moments(sides: DataFrame, keys: list[str], parts: DataFrame) -> DataFra
     found = found.select(*keys, merged(F.col("b.s")).alias("m"))
     n = F.coalesce(F.col("m.n"), F.lit(0).cast("long"))
     var = F.when(n > 1, F.col("m.m2") / F.greatest(n - 1, F.lit(1)))
-    return sides.join(found, keys, "left").select(
+    return sides.join(found.hint("merge"), keys, "left").select(
         *sides.columns,
         n.alias("n_returns"),
         F.when(n > 0, F.col("m.mean")).alias("mean_return"),
@@ -131,7 +135,7 @@ def period_profiles(sides: DataFrame, blocks: DataFrame) -> DataFrame:
     period are answered once."""
     asked = sides.select(*PERIOD).distinct()
     wanted = asked.select(*PERIOD, F.inline(blocks_between(day_number("start_eff"), day_number("end_eff"))))
-    return with_moments(sides, PERIOD, wanted.join(blocks, BLOCK))
+    return with_moments(sides, PERIOD, wanted.hint("merge").join(blocks, BLOCK))
 
 
 def farthest_returns(sides: DataFrame, returns: DataFrame) -> DataFrame:
