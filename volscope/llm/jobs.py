@@ -29,8 +29,8 @@ from volscope.llm.word_pieces import encode_and_decode, piece_table
 WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 END_ID = 1
-#: Labelled documents, about, that are learned from.
-LABELS = 200_000
+#: So many labels are sent to where the texts are; more take a shuffle.
+LABELS = 2_000_000
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,17 +41,19 @@ def tokenizer(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def some_labels(labels: DataFrame) -> DataFrame:
-    """All `labels`, or about LABELS of them by a hash of doc_id if there are
-    more: few enough to be sent to where the texts are, which then stay there."""
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return F.broadcast(labels.where(part < LABELS / max(labels.count(), 1)))
+def labelled(docs: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """`docs` joined with all `labels`. Up to LABELS of them are sent to where the
+    texts are, which then stay there. Texts and labels meet in a shuffle if there are
+    more, and what it gives is stored, since learning reads it several times."""
+    if labels.count() <= LABELS:
+        return docs.join(F.broadcast(labels), "doc_id", how)
+    return stored(docs.join(labels.hint("merge"), "doc_id", how), "labelled-texts")
 
 
 def trusted_texts(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
-    """Documents that were labelled as good, as far as `some_labels` goes."""
+    """The texts of all documents that were labelled as good."""
     good = table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
-    return docs.join(some_labels(good), "doc_id", "left_semi")
+    return labelled(docs.select("doc_id", "text"), good, "left_semi")
 
 
 def pack_sequences(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -96,7 +98,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = table(spark, base_dir, "labels").where(~held_out).select("doc_id", (F.col("quality") == 1).alias("good"))
-    scored = score_quality(docs, fit(docs.select("doc_id", "text").join(some_labels(labels), "doc_id")))
+    scored = score_quality(docs, fit(labelled(docs.select("doc_id", "text"), labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
