@@ -153,7 +153,7 @@ def farthest_returns(sides: DataFrame, returns: DataFrame) -> DataFrame:
         F.min_by(told, F.when(inner.isNotNull(), F.struct(-inner, day))).alias("high"),
     )
     wanted = sides.select("*", F.inline(blocks_between(day_number("start_eff"), day_number("end_eff"))))
-    found = wanted.join(ends, BLOCK).groupBy(*sides.columns).agg(
+    found = wanted.hint("merge").join(ends, BLOCK).groupBy(*sides.columns).agg(
         F.array_sort(F.collect_list(F.struct("day", "first", "low", "high"))).alias("b")
     )
     later = F.slice("b.first", F.lit(2), F.size("b"))
