@@ -210,7 +210,7 @@ def profiles_as_known(sides: DataFrame, deliveries: DataFrame) -> DataFrame:
     times = deliveries.select("symbol", "at", F.col("at").alias("known_at")).distinct()
     asked = sides.select("symbol", F.col("requested_at").alias("at")).where("symbol is not null").distinct()
     known = latest_before(asked, times, ["symbol"], "known_at").withColumnRenamed("at", "requested_at")
-    sides = sides.join(known, ["symbol", "requested_at"], "left")
+    sides = sides.join(known.hint("merge"), ["symbol", "requested_at"], "left")
     keys = [*PERIOD, "known_at"]
     wanted = sides.where("known_at is not null").select(*keys).distinct().select(
         *keys, F.col("known_at").alias("at"), F.inline(blocks_between(day_number("start_eff"), day_number("end_eff")))

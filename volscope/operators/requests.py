@@ -151,8 +151,9 @@ def outdated_verdicts(
         return (a.isNull() != b.isNull()) | F.coalesce(F.abs(b - a) > tolerance * F.abs(a), F.lit(False))
 
     changed = (F.col("outcome_then") != F.col("outcome_now")) | moved("stddev_a") | moved("stddev_b")
-    both = sides[0].join(sides[1], "request_id").where(changed)
-    return requests.select("request_id", "user_id").join(both, "request_id").select(
+    # No estimate knows how many verdicts there are: none of them is broadcast.
+    both = sides[0].hint("merge").join(sides[1], "request_id").where(changed)
+    return requests.select("request_id", "user_id").join(both.hint("merge"), "request_id").select(
         "request_id", "user_id", *(f"{c}_{name}" for c in shown for name in ("then", "now"))
     )
 
