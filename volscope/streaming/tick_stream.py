@@ -21,6 +21,9 @@ Each step writes to its own `batch=<id>` folder, so a replayed batch replaces
 its rows; the streaming checkpoint records consumed files, so a restart
 neither loses nor repeats input. The feed is read in arrival order, which is
 what makes the first landed copy the earliest one.
+
+Joins are sort-merge joins by hint: small files hold many ticks, so a batch would
+otherwise be taken for a small table, and several of them be broadcast each time.
 """
 
 from __future__ import annotations
@@ -213,7 +216,7 @@ def process_ticks(state: TickStreamState, batch: DataFrame, batch_id: int,
     prior = prior.groupBy("tick_id").agg(
         F.max_by(F.struct(*_COPY_FIELDS, "n_copies"), F.col("batch")).alias("p")
     )
-    j = b.join(prior, "tick_id", "left")
+    j = b.join(prior.hint("merge"), "tick_id", "left")
     pw = F.struct(*[F.col(f"p.{c}").alias(c) for c in _COPY_FIELDS])
     w = F.when(F.col("p").isNull(), F.col("w")).otherwise(F.least(F.col("w"), pw))
     merged = j.select(
