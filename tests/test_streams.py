@@ -18,9 +18,10 @@ from volscope.sources.sinks import scratch_root
 from volscope.sources.tables import read_table
 from volscope.streaming.bar_stream import BarStreamState, process_deliveries, start_bar_stream
 from volscope.streaming.feed_watch import daily_bands, start_band_breaches, start_late_report
+from volscope.streaming.logs import BatchLog
 from volscope.streaming.request_quotes import start_request_quotes
 from volscope.streaming.request_stream import start_request_stream
-from volscope.streaming.tick_stream import start_tick_stream
+from volscope.streaming.tick_stream import TickStreamState, process_ticks, start_tick_stream
 
 
 def fresh(spark, name):
@@ -138,3 +139,18 @@ def test_requests_are_quoted_the_price_known_then(spark, scale):
     con.execute(f"CREATE OR REPLACE VIEW compare_requests AS SELECT * FROM read_parquet('{root}/asked/*.parquet')")
     assert found["price_a"].notna().any()
     assert_same(found, con.execute(REQUEST_QUOTES).df())
+
+
+def test_ticks_of_a_batch_are_never_broadcast(spark, sf0001, monkeypatch):
+    plans, write = [], BatchLog.write
+
+    def watched(log, df, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(log, df, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", watched)
+    state, ticks = TickStreamState(spark, fresh(spark, "ticks")), read_table(spark, sf0001, "trade_ticks")
+    for batch_id in range(2):
+        process_ticks(state, ticks, batch_id, clean_bars(read_table(spark, sf0001, "daily_bars")))
+    assert len(plans) == 10 and "SortMergeJoin" in plans[-1]
+    assert not any("Broadcast" in plan for plan in plans)

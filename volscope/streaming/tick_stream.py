@@ -158,7 +158,7 @@ def live_returns(day_bars: DataFrame, bars: DataFrame) -> DataFrame:
     close."""
     prev = previous_close(day_bars.select("symbol", "trade_date"), bars)
     j = day_bars.select("symbol", "trade_date", F.col("close").alias("last_price")).join(
-        prev, ["symbol", "trade_date"], "left"
+        prev.hint("merge"), ["symbol", "trade_date"], "left"
     )
     return j.select(
         "symbol",
@@ -211,7 +211,7 @@ def process_ticks(state: TickStreamState, batch: DataFrame, batch_id: int,
     blocks = [r.block for r in b.select("block").distinct().collect()]
     prior = (
         state.landed.all().where(F.col("block").isin(blocks)).drop("block")
-        .join(b.select("tick_id"), "tick_id", "left_semi")
+        .join(b.select("tick_id").hint("merge"), "tick_id", "left_semi")
     )
     prior = prior.groupBy("tick_id").agg(
         F.max_by(F.struct(*_COPY_FIELDS, "n_copies"), F.col("batch")).alias("p")
@@ -248,9 +248,9 @@ def process_ticks(state: TickStreamState, batch: DataFrame, batch_id: int,
             "symbol", "trade_date"
         )
         day_bars = merge_partials(
-            state.all_partials.all().drop("batch").join(touched, ["symbol", "trade_date"], "left_semi")
+            state.all_partials.all().drop("batch").join(touched.hint("merge"), ["symbol", "trade_date"], "left_semi")
         )
-        symbols = touched.select("symbol").distinct()
+        symbols = touched.select("symbol").distinct().hint("merge")
         state.live.write(live_returns(day_bars, bars.join(symbols, "symbol", "left_semi")), batch_id)
 
 
