@@ -21,7 +21,7 @@ from volscope.streaming.feed_watch import daily_bands, start_band_breaches, star
 from volscope.streaming.logs import BatchLog
 from volscope.streaming.request_quotes import start_request_quotes
 from volscope.streaming.request_stream import start_request_stream
-from volscope.streaming.tick_stream import TickStreamState, process_ticks, start_tick_stream
+from volscope.streaming.tick_stream import TICK_BLOCK, TickStreamState, process_ticks, start_tick_stream
 
 
 def fresh(spark, name):
@@ -154,3 +154,23 @@ def test_ticks_of_a_batch_are_never_broadcast(spark, sf0001, monkeypatch):
         process_ticks(state, ticks, batch_id, clean_bars(read_table(spark, sf0001, "daily_bars")))
     assert len(plans) == 10 and "SortMergeJoin" in plans[-1]
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_batch_lands_one_file_for_each_block_of_ticks(spark):
+    """However many tasks write it."""
+    at = "timestamp'2026-11-02 15:00:00'"
+    ticks = spark.range(0, 4 * TICK_BLOCK, 64).selectExpr(
+        "id tick_id", "'AAA' symbol", "'X' venue_code", f"{at} traded_at", f"{at} received_at", "1D price", "1L size", "'' trade_cond"
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        state = TickStreamState(spark, fresh(spark, "ticks"))
+        for batch_id in range(2):
+            process_ticks(state, ticks, batch_id, None)
+    finally:
+        spark.conf.set(setting, before)
+    landed = state.landed.all()
+    assert landed.count() == 2 * ticks.count()
+    assert landed.select(F.input_file_name()).distinct().count() == 2 * 4

@@ -225,7 +225,9 @@ def process_ticks(state: TickStreamState, batch: DataFrame, batch_id: int,
         (F.col("n") + F.coalesce(F.col("p.n_copies"), F.lit(0))).alias("n_copies"),
         "block",
     ).select("tick_id", *[F.col(f"m.{c}").alias(c) for c in _COPY_FIELDS], "n_copies", "block")
-    state.landed.write(merged, batch_id)
+    # One file for each block of ids: otherwise every task writes one for each, and
+    # the Spark driver has to list them all. A block holds TICK_BLOCK ticks at most.
+    state.landed.write(merged.repartition("block"), batch_id)
 
     fresh = finalize_ticks(
         j.where(F.col("p").isNull()).select(
