@@ -14,7 +14,7 @@ import statistics
 
 from volscope.operators.bars import clean_bars, normalized_deliveries
 from volscope.operators.periods import farthest_returns, return_blocks
-from volscope.operators.requests import normalize_requests, outdated_verdicts, pair_period_frame, verdicts_as_requested
+from volscope.operators.requests import aligned_verdicts, normalize_requests, outdated_verdicts, pair_period_frame, shared_spans, verdicts_as_requested
 from volscope.operators.returns import daily_returns
 from volscope.schemas import COMPARE_REQUESTS, DAILY_BARS
 
@@ -181,3 +181,35 @@ def test_periods_are_never_broadcast(spark, tmp_path):
     ):
         keys = re.findall(r"BroadcastHashJoin \[(\w+)#", found._jdf.queryExecution().executedPlan().toString())
         assert "symbol" not in keys
+
+
+def test_aligned_verdicts_look_at_shared_history_only(spark):
+    """Made-up prices: one symbol has a long history, the other a short one with
+    gaps; requests come twice and lack symbols, dates or any shared day."""
+    day, loaded, rnd = dt.date(2020, 1, 1), dt.datetime(2021, 1, 1), random.Random(4)
+    truth = {
+        "LONG": {day + dt.timedelta(days=i): rnd.uniform(20, 30) for i in range(300)},
+        "SHORT": {day + dt.timedelta(days=i): None if i == 130 else rnd.uniform(20, 30) for i in range(100, 160) if i % 9},
+        "LATE": {day + dt.timedelta(days=i): 5.0 for i in range(400, 420)},
+    }
+    bars = spark.createDataFrame([(s, d, p) for s, px in truth.items() for d, p in px.items()], "symbol string, bar_date date, adj_close double")
+    pairs = [("LONG", "short "), ("SHORT", "LONG"), ("LONG", "LONG"), ("LONG", "LATE"), ("LONG", "NOPE"), ("LONG", None), ("", "SHORT")]
+    spans = [(None, None), (day + dt.timedelta(days=110), day + dt.timedelta(days=140)), (day + dt.timedelta(days=140), day)]
+    ask = [(i, loaded, 1, *pair, *span) for i, (pair, span) in enumerate((p, s) for p in pairs for s in spans)]
+    ask += [ask[0], (99, None, 1, "LONG", "SHORT", None, None)]
+    requests = spark.createDataFrame(ask, COMPARE_REQUESTS)
+    found = aligned_verdicts(requests, bars).collect()
+    assert sorted(r.request_id for r in found) == sorted(r[0] for r in ask)
+    told = {r[0]: r for r in ask}
+    for r in found:
+        _, at, _, a, b, start, end = told[r.request_id]
+        end = end or (at and at.date())
+        one, two = (truth.get((s or "").strip().upper(), {}) for s in (a, b))
+        days = sorted(d for d in one if d in two and end and (start or day) <= d < end)
+        assert r.n_common == len(days)
+        for px, got in ((one, r.stddev_a), (two, r.stddev_b)):
+            steps = [(px[y] - px[x]) / px[x] for x, y in zip(days, days[1:]) if px[x] and px[y]]
+            assert got is None if len(steps) < 2 else math.isclose(got, statistics.stdev(steps), rel_tol=1e-9)
+    shared = {r.request_id: r for r in shared_spans(normalize_requests(requests), bars).collect()}
+    for i in (0, 3):
+        assert tuple(shared[i])[3:] == ("SHORT", "LONG", day + dt.timedelta(days=100), day + dt.timedelta(days=160))

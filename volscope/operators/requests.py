aligned_pair_volatility: join only days of both histories

Symptom: the query shuffled 832 MB for 1.1 million rows read, and one task ran for 24 s.
Evidence: each request was joined with all bars of its first symbol in the period, 40.7 million rows, of which 9.8 million had a bar of the second symbol; a symbol that many ask for went through one task with its whole history.
Fix: cut each period to the days on which both symbols have a history, and start from the symbol with fewer bars; the histories' ends come from the same shuffle of clean bars as the prices.
Effect: at 1 GB of input CPU 1920 -> 790 s, shuffle 8.50 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 474 -> 539 MB; at 6 GB of input CPU 8707 -> 3565 s, shuffle 57.65 -> 24.83 GB, spill 24.53 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 1210 -> 46 s, peak JVM execution memory of a task 1518 -> 512 MB; with hot keys, at 1 GB of input CPU 2001 -> 993 s, shuffle 7.81 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 538 -> 538 MB.

@@ -200,40 +200,61 @@ def one_day_verdicts(norm: DataFrame, verdicts: DataFrame, returns: DataFrame, b
     )
 
 
+def shared_spans(norm: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request with the part of its period, [start, end), in which both of its
+    symbols have a history; `fewer` is the symbol with fewer bars, `more` the other.
+    All are NULL or hold no day if there is no such part."""
+    # The last bar is taken with its price: so this reads the same shuffle of clean
+    # bars as joins that need prices.
+    last = F.max(F.struct("bar_date", "adj_close"))["bar_date"]
+    spans = bars.groupBy("symbol").agg(F.count("*").alias("n"), F.min("bar_date").alias("from"), F.date_add(last, 1).alias("to"))
+    for side in "ab":
+        norm = norm.join(spans.withColumnsRenamed({c: f"{c}_{side}" for c in spans.columns}), f"symbol_{side}", "left")
+    sides = [F.struct(F.col(f"n_{side}").alias("n"), F.col(f"symbol_{side}").alias("symbol")) for side in "ab"]
+    known = F.col("n_a").isNotNull() & F.col("n_b").isNotNull() & F.col("end_eff").isNotNull()
+    found = {
+        "fewer": F.least(*sides)["symbol"], "more": F.greatest(*sides)["symbol"],
+        "start": F.greatest("start_eff", "from_a", "from_b"), "end": F.least("end_eff", "to_a", "to_b"),
+    }
+    return norm.select("request_id", "symbol_a", "symbol_b", *(F.when(known, c).alias(name) for name, c in found.items()))
+
+
 def aligned_verdicts(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Compare both symbols over the dates on which both have a bar.
 
-    Requests with identical content (symbols and period) are computed once and
-    joined back, so double submissions cost nothing extra.
+    Only days of both histories can be such dates, and the bars of the symbol that
+    has fewer are looked up among the other's. So a request costs what its shorter
+    history holds, even if the other symbol is one that very many ask for. Requests
+    with the same symbols and days are computed once and joined back.
     """
     from volscope.functions.numbers import safe_ratio
 
-    norm = normalize_requests(requests)
-    keys = ["symbol_a", "symbol_b", "start_eff", "end_eff"]
-    pairs = norm.select(*keys).where(
-        F.col("symbol_a").isNotNull() & F.col("symbol_b").isNotNull()
-    ).distinct()
     px = bars.select("symbol", "bar_date", "adj_close")
-    side_a = pairs.join(
-        px.withColumnRenamed("symbol", "symbol_a").withColumnRenamed("adj_close", "pa"),
-        "symbol_a",
-    ).where((F.col("bar_date") >= F.col("start_eff")) & (F.col("bar_date") < F.col("end_eff")))
-    side_b = px.withColumnRenamed("symbol", "symbol_b").withColumnRenamed("adj_close", "pb")
-    common = side_a.join(side_b, ["symbol_b", "bar_date"])
+    asked = shared_spans(normalize_requests(requests), px)
+    keys = ["fewer", "more", "start", "end"]
+    spans = asked.select(*keys).where("start < end").distinct()
+    one, two = (px.withColumnsRenamed({"symbol": name, "adj_close": p}) for name, p in (("fewer", "p1"), ("more", "p2")))
+    inside = (F.col("bar_date") >= F.col("start")) & (F.col("bar_date") < F.col("end"))
+    common = spans.join(one, "fewer").where(inside).join(two, ["more", "bar_date"])
     w = Window.partitionBy(*keys).orderBy("bar_date")
-    pa, pb = F.col("pa"), F.col("pb")
-    la, lb = F.lag(pa).over(w), F.lag(pb).over(w)
+    p1, p2 = F.col("p1"), F.col("p2")
+    l1, l2 = F.lag(p1).over(w), F.lag(p2).over(w)
     rets = common.select(
         *keys,
-        safe_ratio(pa - la, la).alias("ra"),
-        safe_ratio(pb - lb, lb).alias("rb"),
+        safe_ratio(p1 - l1, l1).alias("r1"),
+        safe_ratio(p2 - l2, l2).alias("r2"),
     )
     stats = rets.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_common"),
-        F.stddev_samp("ra").alias("stddev_a"),
-        F.stddev_samp("rb").alias("stddev_b"),
+        F.stddev_samp("r1").alias("s1"),
+        F.stddev_samp("r2").alias("s2"),
+    )
+    in_order = F.col("symbol_a") == F.col("fewer")
+    out = asked.join(stats, keys, "left").select(
+        "request_id", "symbol_a", "symbol_b", "n_common",
+        F.when(in_order, F.col("s1")).otherwise(F.col("s2")).alias("stddev_a"),
+        F.when(in_order, F.col("s2")).otherwise(F.col("s1")).alias("stddev_b"),
     )
-    out = norm.select("request_id", *keys).join(stats, keys, "left")
     out = with_verdict(out)
     return out.select(
         "request_id",
