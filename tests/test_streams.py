@@ -4,6 +4,7 @@ or doubled."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -174,3 +175,48 @@ def test_a_batch_lands_one_file_for_each_block_of_ticks(spark):
     landed = state.landed.all()
     assert landed.count() == 2 * ticks.count()
     assert landed.select(F.input_file_name()).distinct().count() == 2 * 4
+
+
+def test_a_batch_reads_its_ticks_and_bars_once_for_each_table(spark, sf0001, monkeypatch):
+    """The log of landed ticks is merged for one table only, and the bars are
+    looked through for one."""
+    plans, write = {}, BatchLog.write
+
+    def watched(log, df, batch_id):
+        plans[log.path.rpartition("/")[2]] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(log, df, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", watched)
+    state, ticks = TickStreamState(spark, fresh(spark, "ticks")), read_table(spark, sf0001, "trade_ticks")
+    for batch_id in range(2):
+        process_ticks(state, ticks, batch_id, clean_bars(read_table(spark, sf0001, "daily_bars")))
+    assert {name: plan.count("Relation [") for name, plan in plans.items()} == {
+        "landed": 2, "bars_all": 1, "bars_on_time": 1, "late": 1, "live": 3
+    }
+
+
+def test_odd_ticks_and_a_batch_done_twice(spark):
+    """Made-up messages: copies in one batch and in several, one trade after its
+    bar was closed, and trades without symbol, time, price or size."""
+    columns = "tick_id long, symbol string, venue_code string, traded_at timestamp, received_at timestamp, price double, size long, trade_cond string"
+    day, bars = dt.datetime(2026, 11, 2, 15), [("AAA", dt.date(2026, 10, 30), 8.0), ("AAA", dt.date(2026, 11, 1), None), ("AAA", dt.date(2026, 11, 2), 50.0)]
+
+    def tick(tick_id, minutes=0, symbol=" aaa", price=10.0, size=1, late=0, traded=day):
+        at = traded and traded + dt.timedelta(minutes=minutes)
+        return (tick_id, symbol, "X", at, day + dt.timedelta(minutes=minutes, hours=late), price, size, None)
+
+    batches = [
+        [tick(1), tick(1), tick(2, 1, price=12.0), tick(3, symbol=None), tick(4, traded=None), tick(5, price=float("nan")), tick(6, size=None)],
+        [tick(1, late=1), tick(7, 2, price=16.0, late=12), tick(8, symbol="BBB")],
+        [tick(1, late=2), tick(2, 1, price=12.0, late=2)],
+    ]
+    bars = spark.createDataFrame(bars, "symbol string, bar_date date, close double")
+    state = TickStreamState(spark, fresh(spark, "ticks"))
+    for batch_id in (0, 1, 1, 2):
+        process_ticks(state, spark.createDataFrame(batches[batch_id], columns), batch_id, bars)
+    assert {r.tick_id: r.n_copies for r in state.current_ticks().collect()} == {1: 4, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 1, 8: 1}
+    assert [r.tick_id for r in state.current_late().collect()] == [7]
+    bar = state.current_daily_bars().where("symbol = 'AAA' and trade_date is not null").first()
+    assert (bar.open, bar.close, bar.volume, bar.n_trades) == (10.0, 12.0, 2, 2)
+    live = {r.symbol: tuple(r)[1:] for r in state.current_live().collect()}
+    assert live == {"AAA": (day.date(), 16.0, 8.0, 1.0), "BBB": (day.date(), 10.0, None, None)}

live_daily_return: merge landed ticks once a batch

Symptom: 32.6 million rows were read for 1.4 million trade messages and 1.0 million bar deliveries, in 210 stages.
Evidence: each micro-batch merged its ticks with the log of landed ones four times, once for each table it writes, and cleaned all bar deliveries anew for its live returns.
Fix: merge once, mark ticks seen for the first time in the log and read them back for the other tables; store the clean bars' closes once; look previous closes up in one pass without joining them back. A batch that is done again no longer takes its own earlier rows for landed ticks.
Effect: at 1 GB of input CPU 2169 -> 1417 s, shuffle 8.58 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 5.53 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 8045 -> 4519 s, shuffle 55.59 -> 22.97 GB, spill 0.00 -> 0.00 GB, read 51.46 -> 33.24 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 2136 -> 1157 s, shuffle 8.47 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 5.52 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -49,6 +49,10 @@ class BatchLog:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
 
+    def of(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch wrote; no other folder is listed or read."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch_id}")
+
     def newest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch (before batch number `before`), for small
         tables that every batch writes as a whole."""

@@ -8,7 +8,8 @@ Per micro-batch:
 2. The batch's tick_ids are looked up in the landed-tick log (partitioned by
    blocks of tick ids, so a batch reads only the blocks it touches) and merged:
    the earliest copy wins and copy counts add up. A copy of an already landed
-   tick changes n_copies and nothing else.
+   tick changes n_copies and nothing else. The log marks ticks seen for the first
+   time, so the steps below read them back instead of merging again.
 3. Ticks seen for the first time are valid if price and size are positive; a
    valid tick whose earliest copy arrived before 01:00 UTC on the day after
    its trade date counts toward that day's bar, a later one goes to the late
@@ -31,6 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -61,6 +63,7 @@ LANDED = StructType(
         StructField("size", LongType()),
         StructField("trade_cond", StringType()),
         StructField("n_copies", LongType()),
+        StructField("is_new", BooleanType()),
         StructField("block", LongType()),
     ]
 )
@@ -78,6 +81,8 @@ PARTIAL = StructType(
         StructField("n_trades", LongType()),
     ]
 )
+#: A day's trades that came before its bar was closed, and later ones, apart.
+ALL_PARTIAL = StructType([*PARTIAL.fields, StructField("on_time", BooleanType())])
 LIVE = StructType(
     [
         StructField("symbol", StringType()),
@@ -107,11 +112,12 @@ def finalize_ticks(landed: DataFrame) -> DataFrame:
     )
 
 
-def bar_partials(ticks: DataFrame) -> DataFrame:
-    """Mergeable daily-bar contributions of valid deduplicated ticks."""
+def bar_partials(ticks: DataFrame, *keys: str) -> DataFrame:
+    """Mergeable daily-bar contributions of valid deduplicated ticks, apart for
+    each value of `keys`."""
     v = ticks.where((F.col("price") > 0) & (F.col("size") > 0))
     key = F.struct("traded_at", "tick_id")
-    return v.groupBy("symbol", utc_date("traded_at").alias("trade_date")).agg(
+    return v.groupBy("symbol", utc_date("traded_at").alias("trade_date"), *keys).agg(
         F.min_by("price", key).alias("open"),
         F.min(key).alias("open_key"),
         F.max("price").alias("high"),
@@ -136,31 +142,26 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def previous_close(keys: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each (symbol, trade_date), the close of the symbol's latest clean
-    bar strictly before that date: an as-of lookup done as one ordered pass
-    per symbol over its bars and the requested dates together."""
-    k = keys.select("symbol", F.col("trade_date").alias("d"), F.lit(1).alias("is_key"),
-                    F.lit(None).cast("double").alias("close"))
+    """`keys` (symbol, trade_date, ...) with prev_close, the close of the symbol's
+    latest clean bar strictly before that date: an as-of lookup done as one
+    ordered pass per symbol over its bars and the requested dates together."""
+    k = keys.withColumnRenamed("trade_date", "d").withColumn("is_key", F.lit(1))
     b = bars.select("symbol", F.col("bar_date").alias("d"), F.lit(0).alias("is_key"), "close")
     w = (
         Window.partitionBy("symbol")
         .orderBy("d", F.col("is_key").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    both = k.unionByName(b).withColumn("prev_close", F.last("close", ignorenulls=True).over(w))
-    return both.where(F.col("is_key") == 1).select(
-        "symbol", F.col("d").alias("trade_date"), "prev_close"
-    )
+    both = k.unionByName(b, allowMissingColumns=True)
+    both = both.withColumn("prev_close", F.last("close", ignorenulls=True).over(w))
+    return both.where(F.col("is_key") == 1).withColumnRenamed("d", "trade_date").drop("is_key", "close")
 
 
 def live_returns(day_bars: DataFrame, bars: DataFrame) -> DataFrame:
     """Latest trade price of each (symbol, day) against the previous vendor
     close."""
-    prev = previous_close(day_bars.select("symbol", "trade_date"), bars)
-    j = day_bars.select("symbol", "trade_date", F.col("close").alias("last_price")).join(
-        prev.hint("merge"), ["symbol", "trade_date"], "left"
-    )
-    return j.select(
+    last = day_bars.select("symbol", "trade_date", F.col("close").alias("last_price"))
+    return previous_close(last, bars).select(
         "symbol",
         "trade_date",
         "last_price",
@@ -177,7 +178,7 @@ class TickStreamState:
         self.spark = spark
         self.root = r
         self.landed = BatchLog(spark, f"{r}/landed", LANDED, ["block"])
-        self.all_partials = BatchLog(spark, f"{r}/bars_all", PARTIAL)
+        self.all_partials = BatchLog(spark, f"{r}/bars_all", ALL_PARTIAL)
         self.on_time_partials = BatchLog(spark, f"{r}/bars_on_time", PARTIAL)
         self.late = BatchLog(spark, f"{r}/late", DEDUP_TICKS)
         self.live = BatchLog(spark, f"{r}/live", LIVE)
@@ -209,51 +210,44 @@ def process_ticks(state: TickStreamState, batch: DataFrame, batch_id: int,
 
     # A bounded set of block numbers reaches the Spark driver to prune the log read.
     blocks = [r.block for r in b.select("block").distinct().collect()]
-    prior = (
-        state.landed.all().where(F.col("block").isin(blocks)).drop("block")
-        .join(b.select("tick_id").hint("merge"), "tick_id", "left_semi")
+    log = state.landed.all().where((F.col("batch") < batch_id) & F.col("block").isin(blocks))
+    prior = log.select("tick_id", "batch", F.struct(*_COPY_FIELDS, "n_copies").alias("p"))
+    # A tick has a version for each batch that brought a copy: the newest one counts.
+    j = b.join(prior.hint("merge"), "tick_id", "left").groupBy("tick_id").agg(
+        *[F.any_value(c).alias(c) for c in ("w", "n", "block")], F.max_by("p", "batch").alias("p")
     )
-    prior = prior.groupBy("tick_id").agg(
-        F.max_by(F.struct(*_COPY_FIELDS, "n_copies"), F.col("batch")).alias("p")
-    )
-    j = b.join(prior.hint("merge"), "tick_id", "left")
     pw = F.struct(*[F.col(f"p.{c}").alias(c) for c in _COPY_FIELDS])
     w = F.when(F.col("p").isNull(), F.col("w")).otherwise(F.least(F.col("w"), pw))
     merged = j.select(
         "tick_id",
         w.alias("m"),
         (F.col("n") + F.coalesce(F.col("p.n_copies"), F.lit(0))).alias("n_copies"),
+        F.col("p").isNull().alias("is_new"),
         "block",
-    ).select("tick_id", *[F.col(f"m.{c}").alias(c) for c in _COPY_FIELDS], "n_copies", "block")
+    ).select("tick_id", *[F.col(f"m.{c}").alias(c) for c in _COPY_FIELDS], "n_copies", "is_new", "block")
     # One file for each block of ids: otherwise every task writes one for each, and
     # the Spark driver has to list them all. A block holds TICK_BLOCK ticks at most.
     state.landed.write(merged.repartition("block"), batch_id)
 
-    fresh = finalize_ticks(
-        j.where(F.col("p").isNull()).select(
-            "tick_id", *[F.col(f"w.{c}").alias(c) for c in _COPY_FIELDS],
-            F.col("n").alias("n_copies"),
-        )
-    )
-    valid = fresh.where((F.col("price") > 0) & (F.col("size") > 0))
+    fresh = finalize_ticks(state.landed.of(batch_id).where("is_new"))
     deadline = F.timestamp_micros(
         F.unix_micros(day_start(F.date_add(utc_date("traded_at"), 1)))
         + F.lit(CLOSE_AFTER_MIDNIGHT_SECONDS * 1_000_000)
     )
-    on_time = F.col("received_at") < deadline
-    state.all_partials.write(bar_partials(valid), batch_id)
-    state.on_time_partials.write(bar_partials(valid.where(on_time)), batch_id)
-    state.late.write(valid.where(~on_time), batch_id)
+    valid = fresh.where((F.col("price") > 0) & (F.col("size") > 0)).withColumn(
+        "on_time", F.col("received_at") < deadline
+    )
+    state.all_partials.write(bar_partials(valid, "on_time"), batch_id)
+    partials = state.all_partials.of(batch_id)
+    state.on_time_partials.write(partials.where("on_time"), batch_id)
+    state.late.write(valid.where("not on_time"), batch_id)
 
     if bars is not None:
-        touched = state.all_partials.all().where(F.col("batch") == batch_id).select(
-            "symbol", "trade_date"
-        )
+        touched = partials.select("symbol", "trade_date")
         day_bars = merge_partials(
             state.all_partials.all().drop("batch").join(touched.hint("merge"), ["symbol", "trade_date"], "left_semi")
         )
-        symbols = touched.select("symbol").distinct().hint("merge")
-        state.live.write(live_returns(day_bars, bars.join(symbols, "symbol", "left_semi")), batch_id)
+        state.live.write(live_returns(day_bars, bars), batch_id)
 
 
 def start_tick_stream(
@@ -265,7 +259,8 @@ def start_tick_stream(
     available_now: bool = True,
 ):
     """Stream feed files from `landing_dir` (in arrival order) into the logs
-    under `root`. `bars` (the clean vendor bars) enables live returns."""
+    under `root`. `bars` (the clean vendor bars) enables live returns; they are best
+    read from a stored table, since every micro-batch looks up closes there."""
     state = TickStreamState(spark, root)
     src = (
         spark.readStream.schema(TRADE_TICKS)
