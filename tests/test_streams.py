@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from frames import assert_same, data_dir, duck
 from volscope.operators.bars import clean_bars
+from volscope.operators.returns import daily_returns
 from volscope.operators.watchlists import members
 from volscope.plans import jobs
 from volscope.plans.reference_sql import BAND_BREACHES, REQUEST_QUOTES
 from volscope.sources.sinks import scratch_root
 from volscope.sources.tables import read_table
 from volscope.streaming.bar_stream import BarStreamState, process_deliveries, start_bar_stream
-from volscope.streaming.feed_watch import daily_bands, start_band_breaches, start_late_report
+from volscope.streaming.feed_watch import BandBreaches, daily_bands, start_band_breaches, start_late_report
 from volscope.streaming.logs import BatchLog
 from volscope.streaming.request_quotes import start_request_quotes
 from volscope.streaming.request_stream import start_request_stream
@@ -220,3 +221,31 @@ def test_odd_ticks_and_a_batch_done_twice(spark):
     assert (bar.open, bar.close, bar.volume, bar.n_trades) == (10.0, 12.0, 2, 2)
     live = {r.symbol: tuple(r)[1:] for r in state.current_live().collect()}
     assert live == {"AAA": (day.date(), 16.0, 8.0, 1.0), "BBB": (day.date(), 10.0, None, None)}
+
+
+def test_a_batch_reads_only_bands_that_hold_on_its_days(spark, monkeypatch):
+    """Made-up prices: one symbol has had no bar for years, and its last band still
+    holds. A batch without any valid trade finds nothing."""
+    root, write, plans = fresh(spark, "bands"), BatchLog.write, []
+
+    def watched(log, df, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(log, df, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", watched)
+    days = {"OLD": dt.date(2020, 1, 1), "NEW": dt.date(2026, 10, 29)}
+    prices = [10.0, 10.1, 10.0, 10.1, 10.0, 90.0]
+    bars = spark.createDataFrame(
+        [(s, day + dt.timedelta(days=i), px, px) for s, day in days.items() for i, px in enumerate(prices[: 5 if s == "OLD" else 6])],
+        "symbol string, bar_date date, close double, adj_close double",
+    )
+    daily_bands(daily_returns(bars), bars).write.parquet(f"{root}/known")
+    at = dt.datetime(2026, 11, 3, 15)
+    ticks = [(1, "OLD", at, 20.0, 1), (2, "OLD", at, 10.0, 1), (3, "NEW", at, 20.0, 1), (4, "NEW", at, 10.0, 1), (5, "NONE", at, 10.0, 1)]
+    ticks = spark.createDataFrame(ticks, "tick_id long, symbol string, traded_at timestamp, price double, size long")
+    breaches = BandBreaches(spark, root, spark.read.parquet(f"{root}/known"))
+    breaches.update(ticks, 0)
+    breaches.update(ticks.where("size = 0"), 1)
+    found = {r.symbol: (r.breach_price, r.n_breaches) for r in breaches.current().collect()}
+    assert found == {"OLD": (20.0, 1), "NEW": (20.0, 1)}
+    assert "LessThanOrEqual(at,2026-11-02)" in plans[0] and "GreaterThan(until,2026-11-02)" in plans[0]

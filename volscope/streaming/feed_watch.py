@@ -12,6 +12,7 @@ order, but none may come in an earlier batch than one received before it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ from volscope.streaming.logs import BatchLog
 #: Trade ids that are equal but for so many last bits share one piece of state.
 ID_BITS = 12
 BAND_WIDTH = 3
+NEVER = dt.date(9999, 12, 31)
 
 REPORT = StructType([
     StructField("trade_date", DateType()), StructField("venue_code", StringType()),
@@ -103,14 +105,17 @@ def start_late_report(spark: SparkSession, landing_dir: str, root: str, max_file
 
 
 def daily_bands(returns: DataFrame, bars: DataFrame) -> DataFrame:
-    """(symbol, at, band): what holds from the day after `at`, a bar's date, on:
-    its close, and the mean -/+ BAND_WIDTH deviations of all returns until then."""
+    """(symbol, at, until, band): what holds from the day after `at`, a bar's date, to
+    the day of the next bar, `until`: its close, and the mean -/+ BAND_WIDTH deviations
+    of all returns so far. In order of `until`, so readers of a stored table can skip
+    what no longer held on the days they ask for."""
     so_far = by_symbol().rowsBetween(-(2**63), 0)
     mean, deviation = F.avg("daily_return").over(so_far), F.stddev_samp("daily_return").over(so_far)
     known = returns.join(bars.select("symbol", "bar_date", "close"), ["symbol", "bar_date"])
     known = known.withColumn("mean", mean).withColumn("reach", BAND_WIDTH * deviation)
     band = F.struct("close", (F.col("mean") - F.col("reach")).alias("low"), (F.col("mean") + F.col("reach")).alias("high"))
-    return known.select("symbol", F.col("bar_date").alias("at"), band.alias("band"))
+    until = F.coalesce(F.lead("bar_date").over(by_symbol()), F.lit(NEVER))
+    return known.select("symbol", F.col("bar_date").alias("at"), until.alias("until"), band.alias("band")).sortWithinPartitions("until")
 
 
 class BandBreaches:
@@ -122,7 +127,9 @@ class BandBreaches:
     def update(self, ticks: DataFrame, batch_id: int) -> None:
         told = ticks.withColumn("symbol", clean_symbol("symbol")).withColumn("price", nan_to_null("price"))
         told = valid_ticks(told).withColumn("at", F.date_sub(utc_date("traded_at"), 1)).persist()
-        band = latest_before(told.select("symbol", "at").distinct(), self.bands, ["symbol"], "band")
+        first, last = told.agg(F.min("at"), F.max("at")).first()
+        held = self.bands.where((F.col("at") <= F.lit(last)) & (F.col("until") > F.lit(first)))
+        band = latest_before(told.select("symbol", "at").distinct(), held, ["symbol"], "band")
         gain = F.col("price") / F.col("band.close") - 1
         out = told.join(band.where("band.close > 0 and not isnan(band.close)"), ["symbol", "at"]).withColumn("gain", gain)
         out = out.where((F.col("gain") < F.col("band.low")) | (F.col("gain") > F.col("band.high")))
